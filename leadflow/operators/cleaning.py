@@ -89,7 +89,7 @@ def stage_order_ok(lead: Column | str, *stages: Column | str) -> Column:
 
 
 def latest_lead_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS,
-                        tiebreak: Sequence[str] = ("received_at",)) -> DataFrame:
+                        tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
     """Typed records reduced to the newest one per id (after dropping missing ids)."""
     typed = type_lead_records(raw, tokens)
     keyed = typed.where(F.col("id").isNotNull())
@@ -97,9 +97,13 @@ def latest_lead_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS,
     return keep_latest(keyed, "id", order)
 
 
-def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """Apply the stage-order rule to newest records and project the silver columns."""
+def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE, keep_utc: bool = False) -> DataFrame:
+    """Apply the stage-order rule to newest records and project the silver columns.
+
+    With ``keep_utc`` the UTC instants ride along, for measures of real elapsed time.
+    """
     valid = latest.where(stage_order_ok(LEAD_UTC, MQL_UTC, SAL_UTC))
+    extra = [LEAD_UTC, MQL_UTC, SAL_UTC] if keep_utc else []
     return valid.select(
         F.col("id").alias("lead_id"),
         to_local(LEAD_UTC, zone).alias("lead_created_at"),
@@ -109,11 +113,18 @@ def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
         *TEXT_DIMENSIONS,
         "converted_to_mql",
         "converted_to_sal",
+        *extra,
     )
 
 
+def build_silver_with_utc(raw: DataFrame, zone: str = REPORT_ZONE, tokens: Iterable[str] = MISSING_TOKENS,
+                          tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
+    """The silver rows plus their UTC instants ``lead_utc``, ``mql_utc`` and ``sal_utc``."""
+    return silver_from_latest(latest_lead_records(raw, tokens, tiebreak), zone, keep_utc=True)
+
+
 def build_silver(raw: DataFrame, zone: str = REPORT_ZONE, tokens: Iterable[str] = MISSING_TOKENS,
-                 tiebreak: Sequence[str] = ("received_at",)) -> DataFrame:
+                 tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
     """The cleaned lead table: one typed row per lead id.
 
     Order matters and is kept: drop missing ids, keep each id's newest record
