@@ -38,11 +38,21 @@ class TableStore:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespace)}{where}")
         return self
 
+    def folder(self, name: str) -> str:
+        """A new path under the namespace's location for files a job writes (exports, models)."""
+        self.ensure()
+        base = self.spark.catalog.getDatabase(self.namespace).locationUri.rstrip("/")
+        return f"{base}/{name}_{run_id()}"
+
+    def partition_columns(self, table: str) -> list[str]:
+        cols = self.spark.catalog.listColumns(f"{self.namespace}.{table}")
+        return [c.name for c in cols if c.isPartition]
+
     def qualified(self, table: str) -> str:
         return f"{_quote(self.namespace)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
@@ -51,7 +61,10 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def _rename(self, old: str, new: str) -> None:
+        """Rename a table; its folder moves, so catalog partition entries are rebuilt from it."""
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        if self.partition_columns(new):
+            self.spark.sql(f"ALTER TABLE {self.qualified(new)} RECOVER PARTITIONS")
 
     def restore(self, table: str) -> None:
         """Bring back a table left renamed aside by a run stopped between its two renames."""
@@ -85,15 +98,23 @@ class TableStore:
             self._rename(staging, table)
         return self.read(table)
 
-    def overwrite_partitions(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace only the partitions present in ``df`` of a partitioned table."""
+    def overwrite_partition(self, df: DataFrame, table: str, column: str, value) -> DataFrame:
+        """Replace the rows of one partition (``column`` = ``value``) of a partitioned table.
+
+        A static partition overwrite: the rows of every other partition are
+        left as they are.  ``df`` must hold only rows of that partition.
+        """
         target = self.read(table)
-        (
-            df.select(*target.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.qualified(table))
-        )
+        view = f"_partition_rows_{run_id()}"
+        df.select(*[c for c in target.columns if c != column]).createOrReplaceTempView(view)
+        try:
+            literal = "NULL" if value is None else f"'{value}'"
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({_quote(column)} = {literal}) "
+                f"SELECT * FROM {_quote(view)}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.read(table)
 
