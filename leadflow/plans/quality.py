@@ -144,6 +144,13 @@ CONTRACT_MQL_BEFORE_LEAD_SQL = with_ctes(
 CONTRACT_ICP_DOMAIN_SQL = with_ctes(
     _UNCLEANED, select="SELECT COUNT(*) FILTER (WHERE icp_score IS NOT NULL AND icp_score NOT IN "
                        "('A', 'B', 'C', 'D')) AS domain_errors FROM uncleaned")
+CONTRACT_TOTALS_SQL = with_ctes(
+    _UNCLEANED,
+    select="SELECT COUNT(*) FILTER (WHERE id IS NULL) AS null_ids, "
+           "COUNT(*) FILTER (WHERE mql_created_at < lead_created_at) AS temporal_errors, "
+           "COUNT(*) FILTER (WHERE icp_score IS NOT NULL AND icp_score NOT IN ('A', 'B', 'C', 'D')) AS domain_errors "
+           "FROM uncleaned",
+)
 CONTRACT_VIOLATION_ROWS_SQL = with_ctes(
     _UNCLEANED,
     select="SELECT *, 'null_id' AS rule FROM uncleaned WHERE id IS NULL UNION ALL "

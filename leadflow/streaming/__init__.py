@@ -1,0 +1 @@
+"""Structured Streaming versions of the silver, daily-count and contract jobs."""
