@@ -13,34 +13,46 @@ from pyspark.sql import functions as F
 
 from leadflow.schema import REPORT_ZONE
 
-# An ISO date-time with an optional zone: 'Z', ' UTC' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z| UTC|[+-]\d{2}:\d{2})?$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _char(t: Column, pos: int) -> Column:
+    return F.substring(t, pos, 1)
+
+
 def utc_instant(text: Column | str, what: str = "timestamp") -> Column:
     """Parse instant text into its UTC wall-clock time (``timestamp_ntz``).
 
-    Text without a zone is UTC.  NULL stays NULL; any other text that is not an
-    ISO date-time fails the job, naming the value.
+    Accepted: an ISO date and time ('yyyy-mm-dd hh:mm:ss' or with 'T', with
+    optional fraction) followed by nothing (UTC), 'Z', ' UTC' or a +hh:mm /
+    -hh:mm offset.  NULL stays NULL; any other text fails the job, naming the
+    value.  Only fixed-position string checks and one cast are used, which
+    keeps the per-row cost low.
     """
     t = _col(text)
-    wall = F.concat(F.regexp_extract(t, ISO_INSTANT, 1), F.lit(" "), F.regexp_extract(t, ISO_INSTANT, 2))
-    zone = F.regexp_extract(t, ISO_INSTANT, 4)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    n = F.length(t)
+    has_z = t.endswith("Z")
+    has_utc = t.endswith(" UTC")
+    sign_char = F.substring(t, -6, 1)
+    has_offset = sign_char.isin("+", "-") & (F.substring(t, -3, 1) == ":") & (n >= 25)
+    base = (F.when(has_z, F.substring(t, F.lit(1), n - 1))
+            .when(has_utc, F.substring(t, F.lit(1), n - 4))
+            .when(has_offset, F.substring(t, F.lit(1), n - 6))
+            .otherwise(t))
+    shape_ok = ((_char(base, 5) == "-") & (_char(base, 8) == "-") & _char(base, 11).isin(" ", "T")
+                & (_char(base, 14) == ":") & (_char(base, 17) == ":") & (F.length(base) >= 19))
+    wall = base.try_cast("timestamp_ntz")
     offset_minutes = F.when(
-        zone.rlike(r"^[+-]"),
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
+        has_offset,
+        F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(t, -5, 2).cast("int") * 60 + F.substring(t, -2, 2).cast("int")),
     ).otherwise(F.lit(0))
-    parsed = wall.try_cast("timestamp_ntz")
-    utc = parsed - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes)
+    utc = wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes)
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what} text: "), t))
     return (
         F.when(t.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(t.rlike(ISO_INSTANT) & parsed.isNotNull(), utc)
+        .when(shape_ok & wall.isNotNull(), utc)
         .otherwise(failure)
     )
 

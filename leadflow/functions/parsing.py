@@ -29,6 +29,8 @@ def parse_flag(text: Column | str, what: str = "flag") -> Column:
     t = _col(text)
     return (
         F.when(t.isNull(), F.lit(False))
+        .when(t.isin("0", "0.0"), F.lit(False))
+        .when(t.isin("1", "1.0"), F.lit(True))
         .when(t.rlike(NUMBER), t.cast("double") != F.lit(0.0))
         .otherwise(_fail(what, t))
     )
@@ -45,10 +47,10 @@ def parse_number(text: Column | str, what: str = "number") -> Column:
 
 
 def _parse_date(t: Column, pattern: str, fmt: str, what: str) -> Column:
-    parsed = F.try_to_timestamp(t, F.lit(fmt)).cast("date")
+    parsed = F.try_to_date(t, fmt)
     return (
         F.when(t.isNull(), F.lit(None).cast("date"))
-        .when(t.rlike(pattern) & parsed.isNotNull(), parsed)
+        .when(parsed.isNotNull() & t.rlike(pattern), parsed)
         .otherwise(_fail(what, t))
     )
 
