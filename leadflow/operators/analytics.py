@@ -9,8 +9,10 @@ from leadflow.functions.calendar import local_day, month_start, safe_rate
 from leadflow.functions.instants import elapsed_hours, to_local
 from leadflow.operators.cleaning import LEAD_UTC, MQL_UTC, SAL_UTC
 
-# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Log2 of the register count of the distinct-count sketch (DataSketches HLL):
+# about 0.8% relative standard error on large counts, and small counts are
+# kept as a list of 26-bit coupons, where collisions are negligible.
+DISTINCT_LG_K = 14
 # Accuracy parameter of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -78,17 +80,20 @@ def account_monthly_ranking(silver: DataFrame) -> DataFrame:
     return counts.withColumn("rank_in_month", F.dense_rank().over(w).cast("int"))
 
 
-def approx_daily_distinct(keyed_typed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_distinct(keyed_typed: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct ids and exact records per local creation day.
 
-    A HyperLogLog++ sketch per day is merged map-side, so the cost stays that
-    of one small aggregate however many records a day holds.
+    An HLL sketch per day is built and merged map-side, so the cost stays that
+    of one small aggregate however many records a day holds, and no (day, id)
+    pairs are shuffled.  Sketches can also be stored and merged across runs.
     """
     day = local_day(to_local(LEAD_UTC))
-    return keyed_typed.groupBy(day.alias("lead_day")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_distinct_ids"),
+    agg = keyed_typed.groupBy(day.alias("lead_day")).agg(
+        F.hll_sketch_agg("id", lg_k).alias("_sketch"),
         F.count(F.lit(1)).alias("records"),
     )
+    return agg.select("lead_day", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_distinct_ids"),
+                      "records")
 
 
 def approx_latency_quantiles(silver_utc: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
