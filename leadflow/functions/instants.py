@@ -27,34 +27,27 @@ def utc_instant(text: Column | str, what: str = "timestamp") -> Column:
     Accepted: an ISO date and time ('yyyy-mm-dd hh:mm:ss' or with 'T', with
     optional fraction) followed by nothing (UTC), 'Z', ' UTC' or a +hh:mm /
     -hh:mm offset.  NULL stays NULL; any other text fails the job, naming the
-    value.  Only fixed-position string checks and one cast are used, which
-    keeps the per-row cost low.
+    value.  The expression is written so each part is evaluated once per
+    value: fixed-position checks on the text, one cast of the text without
+    its zone suffix, and ``coalesce`` to raise on a failed parse.
     """
     t = _col(text)
     n = F.length(t)
-    has_z = t.endswith("Z")
-    has_utc = t.endswith(" UTC")
     sign_char = F.substring(t, -6, 1)
     has_offset = sign_char.isin("+", "-") & (F.substring(t, -3, 1) == ":") & (n >= 25)
-    base = (F.when(has_z, F.substring(t, F.lit(1), n - 1))
-            .when(has_utc, F.substring(t, F.lit(1), n - 4))
-            .when(has_offset, F.substring(t, F.lit(1), n - 6))
-            .otherwise(t))
-    shape_ok = ((_char(base, 5) == "-") & (_char(base, 8) == "-") & _char(base, 11).isin(" ", "T")
-                & (_char(base, 14) == ":") & (_char(base, 17) == ":") & (F.length(base) >= 19))
-    wall = base.try_cast("timestamp_ntz")
+    suffix = (F.when(t.endswith("Z"), F.lit(1)).when(t.endswith(" UTC"), F.lit(4))
+              .when(has_offset, F.lit(6)).otherwise(F.lit(0)))
+    shape_ok = ((_char(t, 5) == "-") & (_char(t, 8) == "-") & _char(t, 11).isin(" ", "T")
+                & (_char(t, 14) == ":") & (_char(t, 17) == ":"))
     offset_minutes = F.when(
         has_offset,
         F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1))
         * (F.substring(t, -5, 2).cast("int") * 60 + F.substring(t, -2, 2).cast("int")),
     ).otherwise(F.lit(0))
-    utc = wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes)
+    wall = F.substring(t, F.lit(1), n - suffix).try_cast("timestamp_ntz")
+    utc = F.when(shape_ok, wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes))
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what} text: "), t))
-    return (
-        F.when(t.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(shape_ok & wall.isNotNull(), utc)
-        .otherwise(failure)
-    )
+    return F.when(t.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(utc, failure))
 
 
 def to_local(utc: Column | str, zone: str = REPORT_ZONE) -> Column:

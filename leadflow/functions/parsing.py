@@ -56,8 +56,14 @@ def _parse_date(t: Column, pattern: str, fmt: str, what: str) -> Column:
 
 
 def parse_ymd_date(text: Column | str, what: str = "month") -> Column:
-    """'yyyy-M-d' text to a date; NULL stays NULL, other text fails the job."""
-    return _parse_date(_col(text), YMD, "yyyy-M-d", what)
+    """'yyyy-M-d' text to a date; NULL stays NULL, other text fails the job.
+
+    The shape is checked by pattern, then a plain cast (which reads one- or
+    two-digit months and days) parses it; an impossible date fails.
+    """
+    t = _col(text)
+    parsed = F.when(t.rlike(YMD), t.try_cast("date"))
+    return F.when(t.isNull(), F.lit(None).cast("date")).otherwise(F.coalesce(parsed, _fail(what, t)))
 
 
 def parse_dmy_date(text: Column | str, what: str = "goal date") -> Column:

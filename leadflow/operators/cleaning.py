@@ -28,13 +28,16 @@ def with_instants(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Dat
     Missing tokens count as NULL; unparseable text fails the job.
     """
     tokens = list(tokens)
-    return raw.withColumns(
+    texts = {"_lead_text": "lead_created_date", "_mql_text": "mql_created_date", "_sal_text": "sal_created_date"}
+    staged = raw.withColumns({tmp: nullify_missing(src, tokens) for tmp, src in texts.items()})
+    typed = staged.withColumns(
         {
-            LEAD_UTC: utc_instant(nullify_missing("lead_created_date", tokens), "lead instant"),
-            MQL_UTC: utc_instant(nullify_missing("mql_created_date", tokens), "MQL instant"),
-            SAL_UTC: utc_instant(nullify_missing("sal_created_date", tokens), "SAL instant"),
+            LEAD_UTC: utc_instant("_lead_text", "lead instant"),
+            MQL_UTC: utc_instant("_mql_text", "MQL instant"),
+            SAL_UTC: utc_instant("_sal_text", "SAL instant"),
         }
     )
+    return typed.drop(*texts)
 
 
 def type_lead_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
