@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def csv_options(sep: str) -> dict[str, str]:
-    """Writer and reader options of the export dialect.
+def csv_options(sep: str, reading: bool = False) -> dict[str, str]:
+    """Writer (or reader) options of the export dialect.
 
     A header line, the given separator, double quotes around fields holding
     the separator, a quote or a line break, inner quotes doubled, no trimming
     of spaces, and NULL as an empty field.
     """
-    return {
+    options = {
         "header": "true",
         "sep": sep,
         "quote": '"',
@@ -21,10 +21,16 @@ def csv_options(sep: str) -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": "",
-        "emptyValue": '""',
         "dateFormat": "yyyy-MM-dd",
         "encoding": "UTF-8",
     }
+    if reading:
+        # Only an unquoted empty field is NULL; a quoted "" is an empty text.
+        options["nullValue"] = "\u0000"
+    else:
+        # An empty text is written as "" so that it reads back as text, not NULL.
+        options["emptyValue"] = '""'
+    return options
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ",", newest_first_by: str | None = None,
@@ -46,5 +52,5 @@ def export_csv(df: DataFrame, path: str, sep: str = ",", newest_first_by: str |
 
 def read_export(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read an export back with the given schema; malformed rows fail the read."""
-    return (spark.read.options(**csv_options(sep)).option("multiLine", "true").option("mode", "FAILFAST")
+    return (spark.read.options(**csv_options(sep, reading=True)).option("multiLine", "true").option("mode", "FAILFAST")
             .schema(schema).csv(path))
