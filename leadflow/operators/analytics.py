@@ -106,3 +106,54 @@ def approx_latency_quantiles(silver_utc: DataFrame, accuracy: int = QUANTILE_ACC
     )
     return agg.select("account_last_touch", "n", F.col("_q")[0].alias("p50_hours"),
                       F.col("_q")[1].alias("p90_hours"))
+
+
+def goal_pacing(gold: DataFrame) -> DataFrame:
+    """Month-to-date actuals against the goal prorated to each day, per account and ICP grade.
+
+    Goals exist per (month, account, grade), so actuals are first summed over
+    lead types and countries per day, then accumulated within the month.  The
+    goal to date is the daily goal times the day of the month.  Only days with
+    leads and a matching goal appear; pacing is NULL when the goal to date is 0.
+    """
+    keys = ["referencia_mes", "account", "icp_score"]
+    with_goal = gold.where(F.col("meta_leads_mensal").isNotNull() & F.col("referencia_data").isNotNull())
+    daily = with_goal.groupBy("referencia_data", *keys).agg(
+        F.sum("qtd_leads").alias("leads"),
+        F.sum("qtd_mql").alias("mql"),
+        F.sum("qtd_sal").alias("sal"),
+        F.max("meta_leads_diaria").alias("_gl"),
+        F.max("meta_mql_diaria").alias("_gm"),
+        F.max("meta_sal_diaria").alias("_gs"),
+    )
+    w = Window.partitionBy(*keys).orderBy("referencia_data").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    day = F.dayofmonth("referencia_data").cast("double")
+    out = daily.select(
+        "referencia_data", *keys,
+        F.sum("leads").over(w).alias("mtd_leads"),
+        F.sum("mql").over(w).alias("mtd_mql"),
+        F.sum("sal").over(w).alias("mtd_sal"),
+        (F.col("_gl") * day).alias("goal_leads_to_date"),
+        (F.col("_gm") * day).alias("goal_mql_to_date"),
+        (F.col("_gs") * day).alias("goal_sal_to_date"),
+    )
+    return out.select(
+        "*",
+        safe_rate("mtd_leads", "goal_leads_to_date").alias("pacing_leads"),
+        safe_rate("mtd_mql", "goal_mql_to_date").alias("pacing_mql"),
+        safe_rate("mtd_sal", "goal_sal_to_date").alias("pacing_sal"),
+    )
+
+
+def weekly_funnel(silver: DataFrame) -> DataFrame:
+    """Leads, MQLs and SALs per local ISO week (starting Monday) of creation and account."""
+    week = F.date_trunc("week", F.col("lead_created_at")).cast("date")
+    agg = silver.where(F.col("lead_created_at").isNotNull()).groupBy(
+        week.alias("week_start"), F.col("account_last_touch").alias("account")).agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if("converted_to_mql").alias("mql"),
+        F.count_if("converted_to_sal").alias("sal"),
+    )
+    return agg.select("*", safe_rate("mql", "leads").alias("rate_lead_mql"),
+                      safe_rate("sal", "mql").alias("rate_mql_sal"))

@@ -90,3 +90,46 @@ ACCOUNT_MONTHLY_RANKING_SQL = with_ctes(
            "AS referencia_mes, account_last_touch AS account, COUNT(*) AS leads FROM clean_funnel "
            "WHERE lead_created_at IS NOT NULL GROUP BY 1, 2)",
 )
+
+
+def goal_pacing_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily month-to-date actuals against the prorated monthly goal per account and ICP grade."""
+    return analytics.goal_pacing(gold(spark, tables_dir))
+
+
+def weekly_stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads, MQLs and SALs with conversion rates per local week and account."""
+    return analytics.weekly_funnel(silver(spark, tables_dir))
+
+
+GOAL_PACING_DAILY_SQL = with_ctes(
+    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE,
+    """pacing_days AS (
+    SELECT referencia_data, referencia_mes, account, icp_score, SUM(qtd_leads) AS leads, SUM(qtd_mql) AS mql,
+           SUM(qtd_sal) AS sal, MAX(meta_leads_diaria) AS gl, MAX(meta_mql_diaria) AS gm, MAX(meta_sal_diaria) AS gs
+    FROM gold WHERE meta_leads_mensal IS NOT NULL AND referencia_data IS NOT NULL GROUP BY 1, 2, 3, 4
+), pacing AS (
+    SELECT referencia_data, referencia_mes, account, icp_score,
+           CAST(SUM(leads) OVER w AS BIGINT) AS mtd_leads, CAST(SUM(mql) OVER w AS BIGINT) AS mtd_mql,
+           CAST(SUM(sal) OVER w AS BIGINT) AS mtd_sal,
+           gl * day(referencia_data) AS goal_leads_to_date, gm * day(referencia_data) AS goal_mql_to_date,
+           gs * day(referencia_data) AS goal_sal_to_date
+    FROM pacing_days
+    WINDOW w AS (PARTITION BY referencia_mes, account, icp_score ORDER BY referencia_data)
+)""",
+    select="SELECT *, CASE WHEN goal_leads_to_date = 0 THEN NULL ELSE mtd_leads / goal_leads_to_date END "
+           "AS pacing_leads, CASE WHEN goal_mql_to_date = 0 THEN NULL ELSE mtd_mql / goal_mql_to_date END "
+           "AS pacing_mql, CASE WHEN goal_sal_to_date = 0 THEN NULL ELSE mtd_sal / goal_sal_to_date END "
+           "AS pacing_sal FROM pacing",
+)
+
+WEEKLY_STAGE_FUNNEL_SQL = with_ctes(
+    CLEAN_FUNNEL_CTE,
+    select="SELECT CAST(date_trunc('week', lead_created_at) AS DATE) AS week_start, account_last_touch AS account, "
+           "COUNT(*) AS leads, COUNT(*) FILTER (WHERE converted_to_mql) AS mql, "
+           "COUNT(*) FILTER (WHERE converted_to_sal) AS sal, "
+           "CAST(COUNT(*) FILTER (WHERE converted_to_mql) AS DOUBLE) / COUNT(*) AS rate_lead_mql, "
+           "CASE WHEN COUNT(*) FILTER (WHERE converted_to_mql) = 0 THEN NULL ELSE "
+           "CAST(COUNT(*) FILTER (WHERE converted_to_sal) AS DOUBLE) / COUNT(*) FILTER (WHERE converted_to_mql) END "
+           "AS rate_mql_sal FROM clean_funnel WHERE lead_created_at IS NOT NULL GROUP BY 1, 2",
+)

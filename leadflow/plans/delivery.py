@@ -22,9 +22,15 @@ MONTH_COLUMN = "referencia_mes"
 
 
 def _export(spark: SparkSession, tables_dir: str, sep: str, sort: bool) -> DataFrame:
+    """Store gold, then export the stored table.
+
+    Exporting from the stored table means the sort's sampling pass and the
+    write both scan Parquet instead of recomputing gold from the raw records.
+    """
     store = session_store(spark)
+    stored = store.replace(gold(spark, tables_dir), GOLD_TABLE).select(*GOLD_COLUMNS)
     path = store.folder("delivery_metrics_csv")
-    export_csv(gold(spark, tables_dir), path, sep=sep, newest_first_by="referencia_data" if sort else None)
+    export_csv(stored, path, sep=sep, newest_first_by="referencia_data" if sort else None)
     return read_export(spark, path, GOLD_DDL, sep=sep)
 
 

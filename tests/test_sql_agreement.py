@@ -50,6 +50,8 @@ CASES = [
     (analytics.cohort_monthly_conversion, analytics.COHORT_MONTHLY_CONVERSION_SQL),
     (analytics.stage_latency_by_account, analytics.STAGE_LATENCY_BY_ACCOUNT_SQL),
     (analytics.account_monthly_ranking, analytics.ACCOUNT_MONTHLY_RANKING_SQL),
+    (analytics.goal_pacing_daily, analytics.GOAL_PACING_DAILY_SQL),
+    (analytics.weekly_stage_funnel, analytics.WEEKLY_STAGE_FUNNEL_SQL),
     (delivery.delivery_csv_export_sorted, delivery.GOLD_EXPORT_SQL),
     (delivery.delivery_csv_export_semicolon, delivery.GOLD_EXPORT_SQL),
     (delivery.delivery_metrics_partitioned_write, delivery.GOLD_EXPORT_SQL),
