@@ -115,3 +115,14 @@ def test_scan_matches_reference_parser(spark, scale):
     assert normalized(ingest.csv_scan_funnel(spark, tables).collect()) == normalized(want)
     want_g = [(no,) + tuple(rec.get(c) for c in GOAL_FIELDS) for f, no, rec in good if f == "metas_monthly.csv"]
     assert normalized(ingest.csv_scan_goals(spark, tables).collect()) == normalized(want_g)
+
+
+def test_very_long_quoted_field(spark):
+    # A made-up line whose quoted campaign text is 200,000 characters long.
+    long_text = "x, " * 66_000 + 'say ""hi""'
+    rows = [("funnel_email_long.csv", 1, HEADER),
+            ("funnel_email_long.csv", 2, f'L9,2024-01-01 10:00:00,,,2024-01-01,"{long_text}",e,A,B,HR,BR,0,0')]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = landing.funnel_records(lines).collect()
+    assert len(got) == 1 and got[0].campaign_last_touch == long_text.replace('""', '"')
+    assert landing.malformed_lines(lines).count() == 0
