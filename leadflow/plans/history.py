@@ -14,7 +14,7 @@ from leadflow.operators.metrics import daily_metrics
 from leadflow.plans.silver import silver
 from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, arrived_before_sql, clean_funnel_cte, daily_metrics_cte, with_ctes
 from leadflow.schema import GOLD_KEY, SILVER_COLUMNS
-from leadflow.session import configure
+from leadflow.session import configure, run_id
 from leadflow.sources import bronze
 from leadflow.sources.store import TableStore, session_store
 
@@ -43,7 +43,7 @@ def gold_restatements(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
     return history.restatements(before, after)
 
 
-def apply_delivery(store: TableStore, delivery: DataFrame) -> DataFrame:
+def apply_delivery(store: TableStore, delivery: DataFrame, state_table: str = STATE_TABLE) -> DataFrame:
     """Merge one delivery of raw records into the stored state and silver tables.
 
     The state table keeps the newest record of every lead id, valid or not;
@@ -51,15 +51,16 @@ def apply_delivery(store: TableStore, delivery: DataFrame) -> DataFrame:
     ones and removes leads whose newest record now breaks the stage order.
     Each step reads stored tables, so lineage never grows across deliveries.
     """
-    if store.exists(STATE_TABLE):
-        state = history.merge_state(store.read(STATE_TABLE), delivery)
+    if store.exists(state_table):
+        state = history.merge_state(store.read(state_table), delivery)
     else:
         state = history.latest_state(delivery)
-    stored = store.replace(state, STATE_TABLE)
+    stored = store.replace(state, state_table)
     return store.replace(history.silver_of_state(stored), SILVER_TABLE)
 
 
-def replay_deliveries(store: TableStore, raw: DataFrame, period: str = "year") -> DataFrame:
+def replay_deliveries(store: TableStore, raw: DataFrame, period: str = "year",
+                      state_table: str = STATE_TABLE) -> DataFrame:
     """Apply the raw records as deliveries grouped by UTC arrival date, in date order.
 
     Merging is order-insensitive and idempotent, so the days of one ``period``
@@ -72,7 +73,7 @@ def replay_deliveries(store: TableStore, raw: DataFrame, period: str = "year") -
     periods = [r["_period"] for r in keyed.select("_period").distinct().orderBy("_period").collect()]
     out = None
     for p in periods:
-        out = apply_delivery(store, keyed.where(F.col("_period") == F.lit(p)).drop("_period"))
+        out = apply_delivery(store, keyed.where(F.col("_period") == F.lit(p)).drop("_period"), state_table)
     return out if out is not None else store.read(SILVER_TABLE)
 
 
@@ -80,8 +81,10 @@ def funnel_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     """Keep silver current by merging deliveries in arrival order; returns the final silver table."""
     configure(spark)
     store = session_store(spark)
-    store.drop(STATE_TABLE)
-    return replay_deliveries(store, bronze.raw_funnel(spark, tables_dir))
+    state_table = f"{STATE_TABLE}_{run_id()}"
+    result = replay_deliveries(store, bronze.raw_funnel(spark, tables_dir), state_table=state_table)
+    store.drop(state_table)
+    return result
 
 
 # Plain-SQL statements of the same results over the bronze tables (default cutoffs).

@@ -59,15 +59,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and streaming checkpoints.
 
     It is read from ``spark.checkpoint.dir``; when that is unset (a local test
-    session) a folder under the warehouse is named and set.
+    session) a folder under the warehouse is used.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        folder = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return folder.rstrip("/")
 
 

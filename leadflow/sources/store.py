@@ -131,6 +131,6 @@ def session_store(spark: SparkSession, namespace: str = "funnel") -> TableStore:
     location = None
     if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        app = spark.sparkContext.applicationId
+        app = spark.conf.get("spark.app.id", None) or run_id()
         location = f"{warehouse}/{namespace}_{app}.db"
     return TableStore(spark, namespace, location).ensure()
