@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.missing import MISSING_TOKENS, normalize_missing
 from leadflow.functions.parsing import parse_dmy_date, parse_number
-from leadflow.schema import DAILY_METRIC_COLUMNS, GOAL_FIELDS, GOAL_STAGES
+from leadflow.schema import GOAL_FIELDS, GOAL_STAGES
 
 # The daily goal is the monthly goal over a fixed 30-day month, whatever the month's length.
 DAYS_PER_MONTH = 30

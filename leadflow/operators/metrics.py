@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.calendar import local_day, month_start, safe_rate, time_of_day
 from leadflow.operators.goals import attach_goals
-from leadflow.schema import DAILY_METRIC_COLUMNS, GOLD_COLUMNS, GOLD_KEY, MONTH_GROUP
+from leadflow.schema import GOLD_COLUMNS, GOLD_KEY, MONTH_GROUP
 
 
 def with_calendar(silver: DataFrame) -> DataFrame:
@@ -77,7 +77,3 @@ def delivery_metrics(silver: DataFrame, goals: DataFrame) -> DataFrame:
     daily = daily_metrics(silver)
     out = conversion_rates(month_to_date(attach_goals(daily, goals)))
     return out.select(*GOLD_COLUMNS)
-
-
-def daily_metric_columns(df: DataFrame) -> DataFrame:
-    return df.select(*DAILY_METRIC_COLUMNS)

@@ -20,7 +20,7 @@ from leadflow.plans.sqltext import (
     nz,
     with_ctes,
 )
-from leadflow.schema import DAILY_METRIC_COLUMNS, GOLD_COLUMNS, GOLD_KEY
+from leadflow.schema import DAILY_METRIC_COLUMNS, GOLD_KEY
 from leadflow.session import configure
 from leadflow.sources import bronze
 from leadflow.sources.store import TableStore, session_store

@@ -8,7 +8,6 @@ and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadflow.functions.instants import to_local
 from leadflow.functions.missing import normalize_missing
