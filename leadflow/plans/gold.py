@@ -123,6 +123,31 @@ def refresh(store: TableStore, raw_funnel: DataFrame, raw_metas: DataFrame) -> D
     return store.replace(new_gold, "tb_delivery_metrics")
 
 
+REFRESH_LOCK = "refresh_lock"
+
+
+def refresh_exclusive(store: TableStore, raw_funnel: DataFrame, raw_metas: DataFrame,
+                      wait_seconds: float = 3600.0) -> DataFrame:
+    """The gated refresh, holding the namespace's refresh lock for its whole length.
+
+    A retried refresh that starts while an earlier one is still writing waits
+    for it to finish and then runs whole, so silver and gold always come from
+    one run and never from two interleaved ones.
+    """
+    from leadflow.sources.lock import exclusive
+
+    with exclusive(store, REFRESH_LOCK, wait_seconds):
+        gold_rows = refresh(store, raw_funnel, raw_metas)
+    return gold_rows
+
+
+def overlapping_refresh_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gated refresh under the refresh lock; returns the new gold rows."""
+    configure(spark)
+    store = session_store(spark)
+    return refresh_exclusive(store, bronze.raw_funnel(spark, tables_dir), bronze.raw_metas(spark, tables_dir))
+
+
 def funnel_refresh_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily entry point from the bronze tables: silver, contract, then gold."""
     configure(spark)
