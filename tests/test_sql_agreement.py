@@ -2,7 +2,7 @@
 
 import pytest
 
-from leadflow.plans import analytics, delivery, gold, history, quality, reports, silver
+from leadflow.plans import analytics, delivery, gold, history, ingest, quality, reports, silver
 from tests.compare import assert_same_rows, data_dir
 
 CASES = [
@@ -59,6 +59,8 @@ CASES = [
     (history.clean_funnel_as_of, history.CLEAN_FUNNEL_AS_OF_SQL),
     (history.silver_change_feed, history.SILVER_CHANGE_FEED_SQL),
     (history.gold_restatements, history.GOLD_RESTATEMENTS_SQL),
+    (ingest.landing_header_check, ingest.LANDING_HEADER_CHECK_SQL),
+    (ingest.csv_malformed_lines, ingest.CSV_MALFORMED_LINES_SQL),
 ]
 
 
