@@ -61,6 +61,9 @@ CASES = [
     (history.gold_restatements, history.GOLD_RESTATEMENTS_SQL),
     (ingest.landing_header_check, ingest.LANDING_HEADER_CHECK_SQL),
     (ingest.csv_malformed_lines, ingest.CSV_MALFORMED_LINES_SQL),
+    (ingest.csv_scan_funnel, ingest.CSV_SCAN_FUNNEL_SQL),
+    (ingest.csv_scan_goals, ingest.CSV_SCAN_GOALS_SQL),
+    (ingest.bronze_ingest_files, ingest.BRONZE_INGEST_FILES_SQL),
 ]
 
 
