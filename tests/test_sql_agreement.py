@@ -79,6 +79,12 @@ def test_gate_passes_with_sql_counts(spark):
     assert_same_rows(gold.contract_gate(spark, tables), gold.CONTRACT_GATE_SQL, tables)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_refresh_from_files_matches_sql(spark, scale):
+    tables = data_dir(scale)
+    assert_same_rows(ingest.funnel_refresh_from_files(spark, tables), ingest.FUNNEL_REFRESH_FROM_FILES_SQL, tables)
+
+
 def test_stored_refresh_matches_sql(spark):
     tables = data_dir("sf0.001")
     assert_same_rows(gold.funnel_refresh_gated(spark, tables), gold.GOLD_SQL, tables)
