@@ -20,6 +20,7 @@ from leadflow.operators.cleaning import (
     with_instants,
 )
 from leadflow.operators.contracts import domain_rule, not_before_rule, null_id_rule
+from leadflow.operators.contracts import violation_rows as rows_breaking
 from leadflow.operators.skew import replicate
 from leadflow.schema import GOAL_FIELDS, GOLD_KEY, ICP_GRADES, LEAD_FIELDS, MONTH_GROUP
 
@@ -52,10 +53,8 @@ def uncleaned_rules(allowed: Sequence[str] = ICP_GRADES) -> dict:
 
 def violation_rows(typed: DataFrame, allowed: Sequence[str] = ICP_GRADES) -> DataFrame:
     """One row per (record, rule broken): id, received_at, icp_score, local lead and MQL times, rule."""
-    from leadflow.operators.contracts import violation_rows as tag
-
     keep = ["id", "received_at", "icp_score", "lead_created_at", "mql_created_at"]
-    return tag(typed, uncleaned_rules(allowed), keep)
+    return rows_breaking(typed, uncleaned_rules(allowed), keep)
 
 
 def rejected_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
