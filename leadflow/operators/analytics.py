@@ -157,3 +157,34 @@ def weekly_funnel(silver: DataFrame) -> DataFrame:
     )
     return agg.select("*", safe_rate("mql", "leads").alias("rate_lead_mql"),
                       safe_rate("sal", "mql").alias("rate_mql_sal"))
+
+
+def campaign_goal_share(silver: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each campaign's leads, MQLs and SALs in a local month as a share of its
+    account and ICP grade's monthly goals.
+
+    Counts are per (month, account, grade, campaign); the goal row is matched
+    with plain equality on (month, account, grade), as the delivery table
+    does, so a goal not dated the 1st or a NULL grade never matches and the
+    shares are NULL.  Shares of one goal add up over the campaigns.
+    """
+    month = month_start(local_day("lead_created_at"))
+    counts = silver.where(F.col("lead_created_at").isNotNull()).groupBy(
+        month.alias("referencia_mes"), F.col("account_last_touch").alias("account"), "icp_score",
+        "campaign_last_touch",
+    ).agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if("converted_to_mql").alias("mql"),
+        F.count_if("converted_to_sal").alias("sal"),
+    )
+    g = goals.select(F.col("mes_meta").alias("_m"), F.col("conta").alias("_a"), F.col("perfil").alias("_p"),
+                     "goal_leads", "goal_mql", "goal_sal")
+    cond = ((F.col("referencia_mes") == F.col("_m")) & (F.col("account") == F.col("_a"))
+            & (F.col("icp_score") == F.col("_p")))
+    joined = counts.join(g, cond, "left").drop("_m", "_a", "_p")
+    return joined.select(
+        "*",
+        safe_rate("leads", "goal_leads").alias("share_of_lead_goal"),
+        safe_rate("mql", "goal_mql").alias("share_of_mql_goal"),
+        safe_rate("sal", "goal_sal").alias("share_of_sal_goal"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from leadflow.operators import analytics
 from leadflow.operators.cleaning import build_silver_with_utc, require_key, with_instants
+from leadflow.operators.goals import build_daily_goals
 from leadflow.plans.gold import gold
 from leadflow.plans.silver import silver
 from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, GOLD_CTE, METAS_FINAIS_CTE, with_ctes
@@ -133,3 +134,26 @@ WEEKLY_STAGE_FUNNEL_SQL = with_ctes(
            "CAST(COUNT(*) FILTER (WHERE converted_to_sal) AS DOUBLE) / COUNT(*) FILTER (WHERE converted_to_mql) END "
            "AS rate_mql_sal FROM clean_funnel WHERE lead_created_at IS NOT NULL GROUP BY 1, 2",
 )
+
+
+def campaign_goal_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's monthly leads, MQLs and SALs as a share of its account and grade's goals."""
+    goals = build_daily_goals(bronze.raw_metas(spark, tables_dir))
+    return analytics.campaign_goal_share(silver(spark, tables_dir), goals)
+
+
+CAMPAIGN_GOAL_SHARE_SQL = with_ctes(
+    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE,
+    """campaign_counts AS (
+    SELECT CAST(date_trunc('month', CAST(lead_created_at AS DATE)) AS DATE) AS referencia_mes,
+           account_last_touch AS account, icp_score, campaign_last_touch, COUNT(*) AS leads,
+           COUNT(*) FILTER (WHERE converted_to_mql) AS mql, COUNT(*) FILTER (WHERE converted_to_sal) AS sal
+    FROM clean_funnel WHERE lead_created_at IS NOT NULL GROUP BY 1, 2, 3, 4
+)""",
+    select="SELECT c.*, m.goal_leads, m.goal_mql, m.goal_sal, "
+           "CASE WHEN m.goal_leads = 0 THEN NULL ELSE c.leads / m.goal_leads END AS share_of_lead_goal, "
+           "CASE WHEN m.goal_mql = 0 THEN NULL ELSE c.mql / m.goal_mql END AS share_of_mql_goal, "
+           "CASE WHEN m.goal_sal = 0 THEN NULL ELSE c.sal / m.goal_sal END AS share_of_sal_goal "
+           "FROM campaign_counts c LEFT JOIN metas_finais m ON c.referencia_mes = m.mes_meta "
+           "AND c.account = m.conta AND c.icp_score = m.perfil",
+)

@@ -52,6 +52,7 @@ CASES = [
     (analytics.account_monthly_ranking, analytics.ACCOUNT_MONTHLY_RANKING_SQL),
     (analytics.goal_pacing_daily, analytics.GOAL_PACING_DAILY_SQL),
     (analytics.weekly_stage_funnel, analytics.WEEKLY_STAGE_FUNNEL_SQL),
+    (analytics.campaign_goal_share, analytics.CAMPAIGN_GOAL_SHARE_SQL),
     (delivery.delivery_csv_export_sorted, delivery.GOLD_EXPORT_SQL),
     (delivery.delivery_csv_export_semicolon, delivery.GOLD_EXPORT_SQL),
     (delivery.delivery_metrics_partitioned_write, delivery.GOLD_EXPORT_SQL),
