@@ -46,6 +46,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             start, done = stop, int(ends[stop - 1])
 
 
+def key_runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Parts of the batches whose rows are equal in ``columns``, each with those values."""
+    for batch in batches:
+        keys = list(zip(*(batch.column(name).to_pylist() for name in columns)))
+        cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            if begin < end:
+                yield keys[begin], batch.slice(begin, end - begin)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts of a column, and where each text starts in them, with the end last. Null is empty."""
     texts = pc.fill_null(column.cast(pa.large_string()), "")

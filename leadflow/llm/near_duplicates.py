@@ -5,12 +5,15 @@
    signature: the least value of each of 128 universal hash functions over the set.
 2. Documents with equal sets form a class; its smallest id stands for it.
 3. Classes that agree in a band of 4 signature values share a bucket.  Each member
-   is compared with the smallest of its bucket, and components are formed.  Members
-   of a bucket that are then still in different components are compared with each
-   other, so no link that would join two components is passed over, while a large
-   group of copies costs one comparison for each member.
-4. A comparison first needs two equal bands, then ``similar`` of the full sets.
-   A pair at a similarity of exactly 0.8 misses the bands with a chance of about 1e-6.
+   is compared with the smallest of its bucket, if their signatures agree in two bands,
+   by their full sets.  Components are formed of the links found.
+4. Documents around one smallest member can then still be in different components.
+   Those outside the largest are compared with all the others by an index of their
+   shingles, in blocks of bounded size, and a link counts if it joins two components.
+
+So a group of copies costs one comparison for each member and those of its few outliers,
+no pairs within the group are written out, and no link that matters is passed over but
+those that share no bucket: a pair at a similarity of 0.8 has a chance of 1e-6 of that.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows that
 repeat an id are judged as one document and each get its result.  Rows without an
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.components import components
-from leadflow.llm.frames import cut, text_bytes, text_slices
+from leadflow.llm.frames import cut, key_runs, text_bytes, text_slices
 from leadflow.llm.words import hash_runs, hash_words, mix
 
 BANDS, ROWS = 32, 4
@@ -37,6 +40,7 @@ _SHIFTS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 _BAND_FACTORS = _random.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
 _BAND_SHIFTS = _random.integers(0, 1 << 63, BANDS, dtype=np.uint64)
 _BLOCK = 4096  # shingles hashed at once
+OUTLIERS, COMPARED = 1024, 8192  # documents of a group that one step holds, and that it compares them with
 
 SIGNATURES = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
 
@@ -120,12 +124,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
 
     members = classes.select("class_id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last")).where("first < last")
-    members = cut(members.join(buckets, "band").select("band", "class_id", "first"))
-    stars = members.where("class_id <> first").select(F.col("class_id").alias("a"), F.col("first").alias("b")).distinct()
+    stars = members.join(buckets, "band").where("class_id <> first")
+    stars = cut(stars.select(F.col("class_id").alias("a"), F.col("first").alias("b")).distinct())
     links = cut(_confirmed(stars, classes, texts, words_per_shingle, percent))
 
-    rest = _unconnected(members, components(links)).join(stars, ["a", "b"], "left_anti")
-    more = cut(_confirmed(rest, classes, texts, words_per_shingle, percent))
+    more = _links_of_outliers(stars, components(links), texts, words_per_shingle, percent)
     found = components(links.union(more))
 
     class_of = classes.select(*digest, "class_id").join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -137,19 +140,80 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     )
 
 
-def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (a > b) that share a bucket but no component.
+class Outliers:
+    """An index of shingle sets that tells which of them a further set is similar to."""
 
-    Members of a bucket's largest component are paired with the others only, never among themselves.
-    """
-    placed = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
-    placed = placed.select("band", "class_id", F.coalesce("component", "class_id").alias("component"))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
-    open_buckets = placed.join(largest.where("parts > 1").drop("parts"), "band")
-    others = open_buckets.where("component <> largest").select("band", F.col("class_id").alias("x"), F.col("component").alias("part"))
-    pairs = others.join(open_buckets, "band").where("component <> part and (component = largest or x > class_id)")
-    return pairs.select(F.greatest("x", "class_id").alias("a"), F.least("x", "class_id").alias("b")).distinct()
+    def __init__(self, ids: list[int], parts: list[int], sets: list[np.ndarray]):
+        self.ids, self.parts, self.sizes = ids, parts, np.array([len(x) for x in sets])
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(shingles, kind="stable")
+        self.owners = owners[order]
+        self.shingles, self.first = np.unique(shingles[order], return_index=True)
+        self.first = np.append(self.first, len(shingles))
+
+    def similar(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        place = place[self.shingles[place] == shingles]
+        counts = self.first[place + 1] - self.first[place]
+        at = np.arange(counts.sum()) + np.repeat(self.first[place] - np.cumsum(counts) + counts, counts)
+        shared = np.bincount(self.owners[at], minlength=len(self.sizes))
+        return np.flatnonzero((shared > 0) & (100 * shared >= percent * (self.sizes + len(shingles) - shared)))
+
+
+def _joining_links(words_per_shingle: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links that join components; in each group, outliers come before the documents to compare them with."""
+
+    def run(batches):
+        group, held, index, joined = None, [], None, {}
+
+        def top(part: int) -> int:
+            while part in joined:
+                part = joined[part]
+            return part
+
+        for (*key, is_outlier), rows in key_runs(text_slices(batches), ["pivot", "block", "slice", "is_outlier"]):
+            if key != group:
+                group, held, index, joined = key, [], None, {}
+            documents = zip(rows.column("doc_id").to_pylist(), rows.column("component").to_pylist(), shingle_sets(rows.column("text"), words_per_shingle))
+            if is_outlier:
+                held += documents
+                continue
+            if not held:
+                continue
+            index = index or Outliers(*map(list, zip(*held)))
+            links = []
+            for doc_id, part, shingles in documents:
+                for i in index.similar(shingles, percent):
+                    if top(part) != top(index.parts[i]):
+                        joined[top(part)] = top(index.parts[i])
+                        links.append((doc_id, index.ids[i]))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _links_of_outliers(stars: DataFrame, found: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Links between documents around the same smallest member (``stars``: a around b) that are in different components."""
+    around = stars.select(F.col("b").alias("pivot"), F.col("a").alias("doc_id"))
+    around = around.union(stars.select("b", "b").distinct())
+    around = around.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    around = cut(around.select("pivot", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    parts = around.groupBy("pivot", "component").agg(F.count("*").alias("size"))
+    groups = parts.groupBy("pivot").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), F.max("size").alias("most"), F.sum("size").alias("all")
+    )
+    groups = groups.where("all > most").select(
+        "pivot", "largest", F.expr(f"(all - most) div {OUTLIERS} + 1").alias("blocks"), F.expr(f"all div {COMPARED} + 1").alias("slices")
+    )
+    rows = around.join(groups, "pivot").withColumn("hash", F.xxhash64("doc_id"))
+    every, own = (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))), (lambda n: F.pmod("hash", n))
+    outliers = rows.where("component <> largest").withColumn("block", own("blocks")).withColumn("slice", every("slices"))
+    others = rows.withColumn("slice", own("slices")).withColumn("block", every("blocks"))
+    columns = ["pivot", "block", "slice", "doc_id", "component"]
+    dealt = outliers.select(*columns, F.lit(True).alias("is_outlier")).union(others.select(*columns, F.lit(False)))
+    keys = ["pivot", "block", "slice"]
+    dealt = dealt.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys, F.desc("is_outlier"))
+    return dealt.mapInArrow(_joining_links(words_per_shingle, percent), "a long, b long")
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.frames import cut
+from leadflow.llm.frames import cut, key_runs
 
 SHARD_ROWS = 16384
 LEAF_ROWS = 128
@@ -94,32 +94,27 @@ def _search_shards(k: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, tree, kind = None, [], None, None
-        for batch in batches:
-            keys = list(zip(batch.column("width").to_pylist(), batch.column("shard").to_pylist(), batch.column("is_query").to_pylist()))
-            cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
-            for begin, end in zip(cuts[:-1], cuts[1:]):
-                width, number, is_query = keys[begin]
-                part = batch.slice(begin, end - begin)
-                if (width, number) != shard:
-                    shard, parts, tree = (width, number), [], None
-                ids, rows = part.column("vec_id").to_numpy(), _matrix(part.column("vector"), width)
-                if not is_query:
-                    parts.append((ids, rows))
-                    continue
-                if not parts:
-                    continue
-                needed = _number_type(np.vstack([x for _, x in parts]), rows)
-                if tree is None or kind != needed:
-                    all_ids, first = np.unique(np.concatenate([x for x, _ in parts]), return_index=True)
-                    tree, kind = Tree(all_ids, np.vstack([x for _, x in parts])[first].astype(needed)), needed
-                found = list(tree.search(ids, rows.astype(needed), part.column("floor").to_pylist(), k))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "query_id": pa.array([own for own, best in zip(ids.tolist(), found) for _ in best], pa.int64()),
-                        "vec_id": pa.array([other for best in found for _, other in best], pa.int64()),
-                        "score": pa.array([min(max(-int(score), _LONG.min), _LONG.max) for best in found for score, _ in best], pa.int64()),
-                    }
-                )
+        for (width, number, is_query), part in key_runs(batches, ["width", "shard", "is_query"]):
+            if (width, number) != shard:
+                shard, parts, tree = (width, number), [], None
+            ids, rows = part.column("vec_id").to_numpy(), _matrix(part.column("vector"), width)
+            if not is_query:
+                parts.append((ids, rows))
+                continue
+            if not parts:
+                continue
+            needed = _number_type(np.vstack([x for _, x in parts]), rows)
+            if tree is None or kind != needed:
+                all_ids, first = np.unique(np.concatenate([x for x, _ in parts]), return_index=True)
+                tree, kind = Tree(all_ids, np.vstack([x for _, x in parts])[first].astype(needed)), needed
+            found = list(tree.search(ids, rows.astype(needed), part.column("floor").to_pylist(), k))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "query_id": pa.array([own for own, best in zip(ids.tolist(), found) for _ in best], pa.int64()),
+                    "vec_id": pa.array([other for best in found for _, other in best], pa.int64()),
+                    "score": pa.array([min(max(-int(score), _LONG.min), _LONG.max) for best in found for score, _ in best], pa.int64()),
+                }
+            )
 
     return run
 
