@@ -127,23 +127,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < ANCHOR_WORDS:
         raise ValueError(f"a passage has at least {ANCHOR_WORDS} words")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = texts.where("doc_id is not null")
     schema = "doc_id long, begin int, windows int, anchor long, content long"
-    blocks = texts.where("doc_id is not null").mapInArrow(_blocks(window), schema)
-
-    index = blocks.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
-    varied = index.groupBy("anchor").agg((F.count("*") > 1).alias("varied")).where("varied")
-    index = index.join(varied, "anchor", "left").where("varied or holder < last").drop("last")
-    shared = cut(
-        blocks.join(index, ["anchor", "content"]).where("doc_id > holder or varied")
-        .select("doc_id", "begin", "windows", (F.col("doc_id") > F.col("holder")).alias("copied"))
-    )
+    blocks = known.mapInArrow(_blocks(window), schema)
 
-    partial = shared.where("not copied").groupBy("doc_id").agg(F.collect_list(F.struct("begin", "windows")).alias("blocks"))
-    windows = texts.join(partial, "doc_id").mapInArrow(_windows(window), "doc_id long, begin int, content long")
-    windows = cut(windows)
+    anchors = blocks.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("content") < F.max("content")).alias("varied")
+    )
+    blocks = cut(blocks.join(anchors.where("first < last").select("anchor", "varied"), "anchor"))
+    holders = blocks.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"))
+    blocks = blocks.join(holders, ["anchor", "content"])
+    copied = blocks.where("doc_id > holder").select("doc_id", "begin", (F.col("windows") + window - 1).alias("words"))
+
+    # The texts are shuffled once: this join and the last one below read the same exchange.
+    partial = blocks.where("doc_id = holder and varied").groupBy("doc_id").agg(F.collect_list(F.struct("begin", "windows")).alias("blocks"))
+    windows = known.join(partial, "doc_id").mapInArrow(_windows(window), "doc_id long, begin int, content long")
     first = windows.groupBy("content").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
     single = windows.join(first, "content").where("doc_id > holder").select("doc_id", "begin", F.lit(window).alias("words"))
 
-    copied = shared.where("copied").select("doc_id", "begin", (F.col("windows") + window - 1).alias("words"))
     spans = copied.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "words")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept_text string")
+    unknown = texts.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    judged = known.join(spans, "doc_id", "left").union(unknown)
+    return judged.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept_text string")
