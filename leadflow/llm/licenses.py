@@ -55,20 +55,20 @@ SENTENCES = [
 # Licences by name: label, SPDX identifier as words, name as a pattern, a word that every form of the name has.
 # From the most specific name to the most general.
 NAMES = [
-    ("agpl-3.0", "agpl 3 0", "affero general public licen[cs]e (?:version |v )?3", "affero"),
+    ("agpl-3.0", "agpl 3 0", "affero general public licen[cs]e (?:version |v ?)?3", "affero"),
     ("agpl", "agpl", "affero general public licen[cs]e", "affero"),
-    ("lgpl-3.0", "lgpl 3 0", "(?:lesser|library) general public licen[cs]e (?:version |v )?3", "general public"),
-    ("lgpl-2.1", "lgpl 2 1", "(?:lesser|library) general public licen[cs]e (?:version |v )?2 1", "general public"),
-    ("lgpl-2.0", "lgpl 2 0", "(?:lesser|library) general public licen[cs]e (?:version |v )?2", "general public"),
+    ("lgpl-3.0", "lgpl 3 0", "(?:lesser|library) general public licen[cs]e (?:version |v ?)?3", "general public"),
+    ("lgpl-2.1", "lgpl 2 1", "(?:lesser|library) general public licen[cs]e (?:version |v ?)?2 1", "general public"),
+    ("lgpl-2.0", "lgpl 2 0", "(?:lesser|library) general public licen[cs]e (?:version |v ?)?2", "general public"),
     ("lgpl", "lgpl", "(?:lesser|library) general public licen[cs]e", "general public"),
-    ("gpl-3.0", "gpl 3 0", "general public licen[cs]e (?:version |v )?3", "general public"),
-    ("gpl-2.0", "gpl 2 0", "general public licen[cs]e (?:version |v )?2", "general public"),
-    ("gpl-1.0", "gpl 1 0", "general public licen[cs]e (?:version |v )?1", "general public"),
+    ("gpl-3.0", "gpl 3 0", "general public licen[cs]e (?:version |v ?)?3", "general public"),
+    ("gpl-2.0", "gpl 2 0", "general public licen[cs]e (?:version |v ?)?2", "general public"),
+    ("gpl-1.0", "gpl 1 0", "general public licen[cs]e (?:version |v ?)?1", "general public"),
     ("gpl", "gpl", "general public licen[cs]e", "general public"),
-    ("gfdl-1.3", "gfdl 1 3", "free documentation licen[cs]e (?:version |v )?1 3", "free documentation"),
+    ("gfdl-1.3", "gfdl 1 3", "free documentation licen[cs]e (?:version |v ?)?1 3", "free documentation"),
     ("gfdl", "gfdl", "free documentation licen[cs]e", "free documentation"),
-    ("apache-2.0", "apache 2 0", "apache (?:software )?licen[cs]e (?:version |v )?2(?: 0)?", "apache"),
-    ("apache-1.1", "apache 1 1", "apache (?:software )?licen[cs]e (?:version |v )?1 1", "apache"),
+    ("apache-2.0", "apache 2 0", "apache (?:software )?licen[cs]e (?:version |v ?)?2(?: 0)?", "apache"),
+    ("apache-1.1", "apache 1 1", "apache (?:software )?licen[cs]e (?:version |v ?)?1 1", "apache"),
     ("apache", "apache", "apache (?:software )?licen[cs]e", "apache"),
     ("bsd-4-clause", "bsd 4 clause", "(?:4|four) clause bsd licen[cs]e", "bsd"),
     ("bsd-3-clause", "bsd 3 clause", "(?:(?:3|three) clause|new|modified) bsd licen[cs]e", "bsd"),
@@ -78,17 +78,17 @@ NAMES = [
     ("mit-0", "mit 0", "mit no attribution licen[cs]e", "mit"),
     ("mit", "mit", "(?:mit|expat|x11) licen[cs]e", "licen"),
     ("isc", "isc", "isc licen[cs]e", "isc"),
-    ("mpl-2.0", "mpl 2 0", "mozilla public licen[cs]e (?:version |v )?2(?: 0)?", "mozilla"),
-    ("mpl-1.1", "mpl 1 1", "mozilla public licen[cs]e (?:version |v )?1 1", "mozilla"),
+    ("mpl-2.0", "mpl 2 0", "mozilla public licen[cs]e (?:version |v ?)?2(?: 0)?", "mozilla"),
+    ("mpl-1.1", "mpl 1 1", "mozilla public licen[cs]e (?:version |v ?)?1 1", "mozilla"),
     ("mpl", "mpl", "mozilla public licen[cs]e", "mozilla"),
-    ("epl-2.0", "epl 2 0", "eclipse public licen[cs]e (?:version |v )?2(?: 0)?", "eclipse"),
-    ("epl-1.0", "epl 1 0", "eclipse public licen[cs]e (?:version |v )?1(?: 0)?", "eclipse"),
+    ("epl-2.0", "epl 2 0", "eclipse public licen[cs]e (?:version |v ?)?2(?: 0)?", "eclipse"),
+    ("epl-1.0", "epl 1 0", "eclipse public licen[cs]e (?:version |v ?)?1(?: 0)?", "eclipse"),
     ("epl", "epl", "eclipse public licen[cs]e", "eclipse"),
-    ("eupl-1.2", "eupl 1 2", "european union public licen[cs]e (?:version |v )?1 2", "european union"),
+    ("eupl-1.2", "eupl 1 2", "european union public licen[cs]e (?:version |v ?)?1 2", "european union"),
     ("eupl", "eupl", "european union public licen[cs]e", "european union"),
     ("cddl-1.0", "cddl 1 0", "common development and distribution licen[cs]e", "common development"),
     ("cpl-1.0", "cpl 1 0", "common public licen[cs]e", "common public"),
-    ("artistic-2.0", "artistic 2 0", "artistic licen[cs]e (?:version |v )?2(?: 0)?", "artistic"),
+    ("artistic-2.0", "artistic 2 0", "artistic licen[cs]e (?:version |v ?)?2(?: 0)?", "artistic"),
     ("artistic", "artistic 1 0", "artistic licen[cs]e", "artistic"),
     ("bsl-1.0", "bsl 1 0", "boost software licen[cs]e", "boost"),
     ("busl-1.1", "busl 1 1", "business source licen[cs]e", "business source"),

@@ -20,7 +20,7 @@ from leadflow.llm.vector_search import nearest_vectors
 
 
 # One document in four is never learnt from, so that results on it show a classifier's accuracy.
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 4 = 2")
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 GOOD_SCORE = 0.7
 
 
@@ -47,16 +47,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every one of ``documents`` for quality, as learnt from ``labels``."""
     docs = _table(spark, folder, "documents")
-    model = fit_quality(docs, _table(spark, folder, "labels").where(~HELD_OUT))
+    model = fit_quality(docs, _table(spark, folder, "labels").where(~F.expr(HELD_OUT)))
     scored = score_quality(docs, model)
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every one of ``documents`` from its text."""
     docs = _table(spark, folder, "documents")
-    found = detect_language(docs, fit_languages(docs.where(~HELD_OUT)))
-    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "rejected")
+    found = detect_language(docs, fit_languages(docs.where(~F.expr(HELD_OUT))))
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
