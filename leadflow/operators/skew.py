@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies generated by one row of a collapsed group in one task; larger counts
-# are first split into chunks of this size and spread over the cluster.
+# Copies generated by one row of a collapsed group in one task.
 CHUNK = 65536
 
 
@@ -15,20 +14,13 @@ def replicate(df: DataFrame, count: str, chunk: int = CHUNK) -> DataFrame:
 
     This is the inverse of collapsing copies with a count: tables are
     aggregated map-side to (row, count) so a group of copies never travels
-    whole, and only the output is expanded again.  A count above ``chunk`` is
-    cut into chunks that are redistributed before expansion, so one huge
-    group is generated by many tasks, never as one giant array.
+    whole, and only the output is expanded again.  Counts are cut into chunks
+    that are spread over the cluster before expansion, so one huge group is
+    generated by many tasks, never as one giant array.
     """
     cols = [c for c in df.columns if c != count]
-    n = F.col(count)
-    small = df.where((n > 0) & (n <= chunk))
-    small_out = small.select(*cols, F.explode(F.sequence(F.lit(1), n.cast("long"))).alias("_copy")).drop("_copy")
-    big = df.where(n > chunk)
-    chunks = big.select(
-        *cols, n.cast("long").alias("_n"),
-        F.explode(F.sequence(F.lit(0).cast("long"), ((n.cast("long") - 1) / chunk).cast("long"))).alias("_chunk"),
-    )
-    spread = chunks.repartition("_chunk", *cols)
-    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(chunk))
-    big_out = spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy")).select(*cols)
-    return small_out.unionByName(big_out)
+    n = F.col(count).cast("long")
+    starts = F.sequence(F.lit(0).cast("long"), n - 1, F.lit(chunk).cast("long"))
+    chunks = df.where(n > 0).select(*cols, n.alias("_n"), F.explode(starts).alias("_start")).repartition("_start", *cols)
+    copies = F.sequence(F.lit(1).cast("long"), F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_start")))
+    return chunks.select(*cols, F.explode(copies).alias("_copy")).select(*cols)

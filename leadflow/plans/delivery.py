@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.calendar import local_day, month_start
 from leadflow.operators.goals import build_daily_goals
 from leadflow.operators.metrics import delivery_metrics
-from leadflow.plans.gold import GOLD_SQL, gold
+from leadflow.plans.gold import gold
 from leadflow.plans.silver import silver
 from leadflow.schema import GOLD_COLUMNS, GOLD_DDL
 from leadflow.sources import bronze
@@ -61,19 +61,16 @@ def delivery_metrics_month_backfill(spark: SparkSession, tables_dir: str,
                                     month: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
     """Recompute and replace one reference month of the stored gold table.
 
-    The stored table must be partitioned by month; if it is absent or not
-    partitioned it is first built whole in that layout.  Only the month's
-    partition is overwritten; other months, the NULL month included, keep
-    their rows.  Returns the month's new rows.
+    Only the month's partition is overwritten; other months, the NULL month
+    included, keep their stored rows.  A table stored in another layout is
+    first stored again by month, row for row, and an absent one is built.
+    Returns the month's new rows.
     """
     store = session_store(spark)
-    if not store.exists(GOLD_TABLE) or store.partition_columns(GOLD_TABLE) != [MONTH_COLUMN]:
+    if not store.exists(GOLD_TABLE):
         store.replace(gold(spark, tables_dir), GOLD_TABLE, partition_by=[MONTH_COLUMN])
+    elif store.partition_columns(GOLD_TABLE) != [MONTH_COLUMN]:
+        store.replace(store.read(GOLD_TABLE), GOLD_TABLE, partition_by=[MONTH_COLUMN])
     rows = month_rows(silver(spark, tables_dir), build_daily_goals(bronze.raw_metas(spark, tables_dir)), month)
     stored = store.overwrite_partition(rows, GOLD_TABLE, MONTH_COLUMN, month.isoformat())
     return stored.where(F.col(MONTH_COLUMN) == F.lit(month)).select(*GOLD_COLUMNS)
-
-
-# Plain-SQL statements of the same results over the bronze tables.
-GOLD_EXPORT_SQL = GOLD_SQL
-MONTH_BACKFILL_SQL = GOLD_SQL.replace("SELECT * FROM gold", "SELECT * FROM gold WHERE referencia_mes = DATE '2024-03-01'")

@@ -13,14 +13,7 @@ from leadflow.operators.cleaning import build_silver
 from leadflow.operators.contracts import contract_counts, enforce_contract
 from leadflow.operators.goals import attach_goals, build_daily_goals, pivot_goals, typed_goals
 from leadflow.plans.silver import silver
-from leadflow.plans.sqltext import (
-    CLEAN_FUNNEL_CTE,
-    DAILY_METRICS_CTE,
-    GOLD_CTE,
-    METAS_FINAIS_CTE,
-    nz,
-    with_ctes,
-)
+from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, nz, with_ctes
 from leadflow.schema import DAILY_METRIC_COLUMNS, GOLD_KEY
 from leadflow.session import configure
 from leadflow.sources import bronze
@@ -158,12 +151,6 @@ def contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contract_counts(silver(spark, tables_dir))
 
 
-# Plain-SQL statements of the same results over the bronze tables.
-DAILY_GOALS_SQL = with_ctes(METAS_FINAIS_CTE, select="SELECT * FROM metas_finais")
-
-GOAL_PIVOT_SQL = with_ctes(METAS_FINAIS_CTE, select="SELECT mes_meta, conta, perfil, goal_leads, goal_mql, goal_sal "
-                                                    "FROM metas_finais")
-
 GOAL_DATES_SQL = (f"SELECT data, CAST(strptime(data, '%d/%m/%Y') AS DATE) AS mes_meta FROM "
                   f"(SELECT DISTINCT {nz('data')} AS data FROM raw_metas)")
 
@@ -181,25 +168,6 @@ LAST_LEAD_TIME_SQL = with_ctes(
            "FROM clean_funnel GROUP BY 1, 2",
 )
 
-DAILY_METRICS_SQL = with_ctes(CLEAN_FUNNEL_CTE, DAILY_METRICS_CTE, select="SELECT * FROM daily_metrics")
-
-GOLD_SQL = with_ctes(CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE, select="SELECT * FROM gold")
-
-ACTUALS_VS_GOALS_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE,
-    select="SELECT " + ", ".join(DAILY_METRIC_COLUMNS) + ", meta_leads_diaria, meta_mql_diaria, meta_sal_diaria, "
-           "meta_leads_mensal, meta_mql_mensal, meta_sal_mensal FROM gold",
-)
-
-MONTH_TO_DATE_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE,
-    select="SELECT " + ", ".join(GOLD_KEY) + ", mtd_leads, mtd_mql, mtd_sal FROM gold",
-)
-
-CONVERSION_RATES_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE,
-    select="SELECT " + ", ".join(GOLD_KEY) + ", taxa_conv_lead_mql, taxa_conv_mql_sal FROM gold",
-)
 
 CONTRACT_GATE_SQL = with_ctes(
     CLEAN_FUNNEL_CTE,

@@ -12,7 +12,7 @@ from leadflow.operators import history
 from leadflow.operators.cleaning import build_silver
 from leadflow.operators.metrics import daily_metrics
 from leadflow.plans.silver import silver
-from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, arrived_before_sql, clean_funnel_cte, daily_metrics_cte, with_ctes
+from leadflow.plans.sqltext import arrived_before_sql, clean_funnel_cte, with_ctes
 from leadflow.schema import GOLD_KEY, SILVER_COLUMNS
 from leadflow.session import configure, run_id
 from leadflow.sources import bronze
@@ -103,18 +103,3 @@ SILVER_CHANGE_FEED_SQL = with_ctes(
            + "(" + ", ".join(f"s1.{c}" for c in _OTHERS) + ") IS DISTINCT FROM ("
            + ", ".join(f"s2.{c}" for c in _OTHERS) + ")",
 )
-
-_KEYS = list(GOLD_KEY)
-GOLD_RESTATEMENTS_SQL = with_ctes(
-    _S1, CLEAN_FUNNEL_CTE, daily_metrics_cte("s1", "before_daily"), daily_metrics_cte("clean_funnel", "after_daily"),
-    select="SELECT " + ", ".join(f"COALESCE(b.{k}, a.{k}) AS {k}" if k not in ("referencia_data", "referencia_mes")
-                                   else f"CASE WHEN b.qtd_leads IS NOT NULL THEN b.{k} ELSE a.{k} END AS {k}"
-                                   for k in _KEYS)
-           + ", COALESCE(b.qtd_leads, 0) AS qtd_leads_before, COALESCE(a.qtd_leads, 0) AS qtd_leads_after, "
-           "COALESCE(b.qtd_mql, 0) AS qtd_mql_before, COALESCE(a.qtd_mql, 0) AS qtd_mql_after, "
-           "COALESCE(b.qtd_sal, 0) AS qtd_sal_before, COALESCE(a.qtd_sal, 0) AS qtd_sal_after "
-           "FROM before_daily b FULL OUTER JOIN after_daily a ON "
-           + " AND ".join(f"b.{k} IS NOT DISTINCT FROM a.{k}" for k in _KEYS)
-           + " WHERE COALESCE(b.qtd_leads, 0) <> COALESCE(a.qtd_leads, 0) OR COALESCE(b.qtd_mql, 0) <> "
-           "COALESCE(a.qtd_mql, 0) OR COALESCE(b.qtd_sal, 0) <> COALESCE(a.qtd_sal, 0)",
-)

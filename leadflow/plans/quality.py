@@ -10,16 +10,7 @@ from leadflow.operators.contracts import contract_counts, contract_rules
 from leadflow.operators.goals import build_daily_goals, typed_goals
 from leadflow.plans.gold import gold
 from leadflow.plans.silver import silver
-from leadflow.plans.sqltext import (
-    CLEAN_FUNNEL_CTE,
-    GOLD_CTE,
-    METAS_FINAIS_CTE,
-    TYPED_RAW_CTE,
-    instant,
-    local,
-    nz,
-    with_ctes,
-)
+from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, TYPED_RAW_CTE, instant, local, nz, with_ctes
 from leadflow.schema import LEAD_FIELDS, RAW_FUNNEL_COLUMNS
 from leadflow.session import configure
 from leadflow.sources import bronze
@@ -212,18 +203,6 @@ GOAL_ROWS_REJECTED_SQL = with_ctes(
            "WHEN day(mes_meta) <> 1 THEN 'not_first_of_month' END AS reason FROM goal_rows) WHERE reason IS NOT NULL",
 )
 
-GOALS_WITHOUT_ACTUALS_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE,
-    select="SELECT mes_meta, conta, perfil, goal_leads, goal_mql, goal_sal FROM metas_finais m "
-           "WHERE NOT EXISTS (SELECT 1 FROM gold g WHERE g.referencia_mes = m.mes_meta AND g.account = m.conta "
-           "AND g.icp_score = m.perfil)",
-)
-
-ACTUALS_WITHOUT_GOALS_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE,
-    select="SELECT referencia_mes, account, icp_score, COUNT(*) AS gold_rows, SUM(qtd_leads) AS leads FROM gold "
-           "WHERE meta_leads_mensal IS NULL AND meta_mql_mensal IS NULL AND meta_sal_mensal IS NULL GROUP BY 1, 2, 3",
-)
 
 MONTH_LABEL_MISMATCH_SQL = with_ctes(
     CLEAN_FUNNEL_CTE,
@@ -256,24 +235,3 @@ SELECT p.source_file, records, distinct_ids,
        (SELECT COUNT(*) FROM firsts f WHERE f.first_file = p.source_file) AS first_seen_ids,
        min_received_at, max_received_at
 FROM per_file p"""
-
-GOLD_RECONCILIATION_CHECKS_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE, METAS_FINAIS_CTE, GOLD_CTE,
-    """month_groups AS (
-    SELECT SUM(qtd_leads) AS total, arg_max(mtd_leads, referencia_data) AS last_mtd, COUNT(*) AS n,
-           MAX(mtd_leads) FILTER (WHERE referencia_data IS NULL) AS null_day_mtd
-    FROM gold GROUP BY referencia_mes, account, icp_score, lead_type, country
-), checks AS (
-    SELECT 'gold_leads_match_silver' AS check_name, (SELECT COUNT(*) FROM clean_funnel) AS expected,
-           (SELECT COALESCE(SUM(qtd_leads), 0) FROM gold) AS actual
-    UNION ALL SELECT 'gold_keys_unique', (SELECT COUNT(*) FROM gold),
-           (SELECT COUNT(*) FROM (SELECT DISTINCT referencia_data, referencia_mes, account, icp_score, lead_type,
-                                  country FROM gold))
-    UNION ALL SELECT 'mtd_month_end_matches', (SELECT COUNT(*) FROM month_groups),
-           (SELECT COUNT(*) FROM month_groups WHERE COALESCE(last_mtd, null_day_mtd) = total)
-    UNION ALL SELECT 'silver_ids_unique', (SELECT COUNT(*) FROM clean_funnel),
-           (SELECT COUNT(DISTINCT lead_id) FROM clean_funnel)
-)""",
-    select="SELECT check_name, CAST(expected AS BIGINT) AS expected, CAST(actual AS BIGINT) AS actual, "
-           "expected = actual AS passed FROM checks",
-)

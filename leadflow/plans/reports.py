@@ -62,43 +62,6 @@ def campaign_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-# Plain-SQL statements of the same results over the bronze tables.
-_PAIR_COUNTS = """pair_counts AS (
-    SELECT campaign_last_touch, icp_score,
-           COUNT(DISTINCT lead_id) AS total_leads,
-           COUNT(DISTINCT CASE WHEN converted_to_mql THEN lead_id END) AS total_mql,
-           COUNT(DISTINCT CASE WHEN converted_to_sal THEN lead_id END) AS total_sal
-    FROM clean_funnel GROUP BY 1, 2
-)"""
-
-CAMPAIGN_ICP_STAGE_COUNTS_SQL = with_ctes(CLEAN_FUNNEL_CTE, _PAIR_COUNTS, select="SELECT * FROM pair_counts")
-
-
-def _top_pairs_sql(metric: str) -> str:
-    return with_ctes(
-        CLEAN_FUNNEL_CTE, _PAIR_COUNTS,
-        select=f"SELECT * FROM pair_counts ORDER BY {metric} DESC, campaign_last_touch ASC NULLS LAST, "
-               "icp_score ASC NULLS LAST LIMIT 5",
-    )
-
-
-TOP_CAMPAIGNS_BY_LEADS_SQL = _top_pairs_sql("total_leads")
-TOP_CAMPAIGNS_BY_MQL_SQL = _top_pairs_sql("total_mql")
-TOP_CAMPAIGNS_BY_SAL_SQL = _top_pairs_sql("total_sal")
-
-TOP_HAND_RAISE_CAMPAIGNS_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE,
-    select="SELECT campaign_last_touch, COUNT(DISTINCT lead_id) AS total_leads_hr FROM clean_funnel "
-           "WHERE lead_type = 'HR' GROUP BY 1 ORDER BY total_leads_hr DESC, campaign_last_touch ASC NULLS LAST LIMIT 5",
-)
-
-TOP_CAMPAIGNS_PER_ICP_SQL = with_ctes(
-    CLEAN_FUNNEL_CTE, _PAIR_COUNTS,
-    select="SELECT icp_score, campaign_last_touch, total_leads, total_mql, total_sal FROM ("
-           "SELECT *, row_number() OVER (PARTITION BY icp_score ORDER BY total_leads DESC, "
-           "campaign_last_touch ASC NULLS LAST) AS rk FROM pair_counts) WHERE rk <= 5",
-)
-
 CAMPAIGN_CONVERSION_SUMMARY_SQL = with_ctes(
     CLEAN_FUNNEL_CTE,
     select="SELECT campaign_last_touch, COUNT(*) AS leads, COUNT(*) FILTER (WHERE converted_to_mql) AS mql, "

@@ -59,3 +59,12 @@ def test_export_round_trip_keeps_text(spark):
     export_csv(df, folder, sep=";", newest_first_by="n")
     back = read_export(spark, folder, "s string, t string, d double, n bigint", sep=";")
     assert [tuple(r) for r in back.collect()] == [("Ação", "", None, 3), ("a;b", ' "q" ', 1.5e7, None)]
+
+
+def test_read_csv_binds_columns_by_name(spark, landing_dir):
+    with open(os.path.join(landing_dir, "more.csv"), "w", encoding="utf-8") as f:
+        f.write("country,id,campaign_last_touch,email_hash\nBR,L9,c9,h9\n")  # made up: another order and one more column
+    rows = {r.id: r for r in read_csv(spark, landing_dir).collect()}
+    assert set(rows) == {"007", "L2", "L3", "L9"}
+    assert (rows["L9"].country, rows["L9"].campaign_last_touch, rows["L9"].converted_to_mql) == ("BR", "c9", None)
+    assert rows["L9"].email_hash == "h9" and rows["007"].email_hash is None

@@ -46,7 +46,7 @@ def test_null_instant_stays_null(spark):
     assert _one(spark, utc_instant, None) is None
 
 
-@pytest.mark.parametrize("bad", ["12:30:00", "2024", "2024-03-05", "yesterday", "2024-13-05 10:00:00",
+@pytest.mark.parametrize("bad", ["12:30:00", "2024", "yesterday", "2024-13-05 10:00:00",
                                  "2024-03-05 10:00:00 BRT"])
 def test_unparseable_instant_fails(spark, bad):
     with pytest.raises(Exception, match="unparseable"):
@@ -85,3 +85,19 @@ def test_missing_tokens_are_exact(spark):
     values = ["NA", " NA", "Null", "null", "", "n/a", "#N/A", "BR"]
     df = spark.createDataFrame([(v,) for v in values], "v string").select(nullify_missing("v").alias("x"))
     assert [r.x for r in df.collect()] == [None, " NA", "Null", None, None, None, None, "BR"]
+
+
+@pytest.mark.parametrize("offset", ["-03", "-0300", "-03:00"])
+def test_every_offset_form_is_read(spark, offset):
+    assert _one(spark, utc_instant, "2024-03-05T11:22:01" + offset) == dt.datetime(2024, 3, 5, 14, 22, 1)
+    assert _one(spark, utc_instant, "2024-03-05 11:22:01.5" + offset) == dt.datetime(2024, 3, 5, 14, 22, 1, 500000)
+
+
+def test_a_bare_date_is_midnight(spark):
+    assert _one(spark, utc_instant, "2024-03-05") == dt.datetime(2024, 3, 5)
+
+
+@pytest.mark.parametrize("tail", [" America/Sao_Paulo", " BRT", "-3", "+25:00", "-0x:00", " x", "+03:00 UTC", "."])
+def test_other_text_after_the_seconds_fails(spark, tail):
+    with pytest.raises(Exception, match="unparseable"):
+        _one(spark, utc_instant, "2024-03-05T11:22:01" + tail)
