@@ -70,10 +70,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """``label`` and ``text`` of at most ``per_label`` documents for each label.
 
     ``labels`` has ``doc_id`` and ``label``.  The documents with the least hashes
-    of their ids are taken, so the sample is the same on every run.
+    of their ids among a share of all are taken, so the sample is the same on every run.
     """
+    labels = labels.where("doc_id is not null and label is not null").select("doc_id", "label")
+    counts = labels.groupBy("label").count()
+    # About twice the documents needed pass this test, so that no task has to sort all of a common label.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("count") < (2 * per_label + 100) * (1 << 30)
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where("doc_id is not null and label is not null").withColumn("place", F.row_number().over(order))
+    chosen = labels.join(counts, "label").where(part).withColumn("place", F.row_number().over(order))
     chosen = chosen.where(F.col("place") <= per_label).select("doc_id", "label")
     # At most per_label rows of two columns for each label, so the broadcast is small.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
