@@ -73,7 +73,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     of their ids among a share of all are taken, so the sample is the same on every run.
     """
     labels = labels.where("doc_id is not null and label is not null").select("doc_id", "label")
-    counts = labels.groupBy("label").count()
+    counts = small_side(cut(labels.groupBy("label").count()))
     # About twice the documents needed pass this test, so that no task has to sort all of a common label.
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("count") < (2 * per_label + 100) * (1 << 30)
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")

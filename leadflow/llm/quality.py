@@ -32,6 +32,11 @@ _KINDS[[ord("."), ord(","), ord("'"), ord("-")]] = 5
 _KINDS[128:] = 6
 _N_KINDS = 7
 
+# Every text is judged as if this much ordinary prose came before it, so that a short
+# text is not taken for a poor one by a chance share: bytes of each kind, and words.
+_PROSE = np.array([0, 160, 4, 0, 32, 4, 0])
+_PROSE_WORDS = 32
+
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """One row of transformed statistics for each text."""
@@ -42,16 +47,16 @@ def statistics(texts: pa.Array) -> np.ndarray:
     for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
         kinds = np.bincount(_KINDS[data[begin:end]], minlength=_N_KINDS)
         own = words.of(i)
-        count = max(len(own), 1)
+        count = len(own) + _PROSE_WORDS
         _, times = np.unique(own, return_counts=True)
         follow = pairs[words.first[i] : max(words.first[i + 1] - 1, words.first[i])]
-        rows[i, :_N_KINDS] = np.sqrt(kinds / max(end - begin, 1))
+        rows[i, :_N_KINDS] = np.sqrt((kinds + _PROSE) / (end - begin + _PROSE.sum()))
         rows[i, _N_KINDS:] = (
             np.log1p(len(own)),
-            np.log1p((end - begin - kinds[4]) / count),
-            len(times) / count,
-            np.sqrt(times.max(initial=0) / count),
-            len(np.unique(follow)) / max(len(follow), 1),
+            np.log1p((end - begin - kinds[4] + 5 * _PROSE_WORDS) / count),
+            (len(times) + 0.8 * _PROSE_WORDS) / count,
+            np.sqrt((times.max(initial=0) + 1) / count),
+            (len(np.unique(follow)) + _PROSE_WORDS) / (len(follow) + _PROSE_WORDS),
             np.log1p(100 * np.count_nonzero(data[begin:end] == 0x0A) / count),
         )
     return rows
