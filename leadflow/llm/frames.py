@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+import leadflow
 from leadflow.session import shared_folder
 
 # Text and rows handled at once inside a task. A longer text is handled alone.
@@ -19,6 +22,15 @@ SLICE_ROWS = 2048
 BROADCAST_ROWS = 50_000
 
 
+def show_library(spark: SparkSession) -> None:
+    """Let Python workers find this library where the driver has it, unless they have it installed."""
+    root = str(Path(leadflow.__file__).resolve().parent.parent)
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's checkpoint folder and return it without its lineage."""
     spark = df.sparkSession

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.contamination import find_passages
+from leadflow.llm.frames import show_library
 from leadflow.llm.language import detect_language, fit_languages
 from leadflow.llm.licenses import scan_licenses
 from leadflow.llm.mixing import mix_sources
@@ -25,6 +26,7 @@ GOOD_SCORE = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    show_library(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
