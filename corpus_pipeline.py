@@ -8,6 +8,7 @@ on all that the one before has kept; ``run`` applies them one after another.
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.llm.contamination import without_passages
+from leadflow.llm.frames import show_library
 from leadflow.llm.mixing import mix_sources
 from leadflow.llm.near_duplicates import without_near_duplicates
 from leadflow.llm.quality import fit_quality, keep_good
@@ -53,6 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; what each keeps is stored under the shared checkpoint folder."""
+    show_library(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     target = f"{shared_folder(spark)}/corpus_{run_id()}"
     for number, (_, stage) in enumerate(STAGES):
