@@ -87,7 +87,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     labels = labels.where("doc_id is not null and label is not null").select("doc_id", "label")
     counts = small_side(cut(labels.groupBy("label").count()))
     # About twice the documents needed pass this test, so that no task has to sort all of a common label.
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("count") < (2 * per_label + 100) * (1 << 30)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("count") < 2 * per_label + 100
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.join(counts, "label").where(part).withColumn("place", F.row_number().over(order))
     chosen = chosen.where(F.col("place") <= per_label).select("doc_id", "label")
