@@ -1,9 +1,9 @@
 """Propensity models: the chance that a lead converts, learnt from past leads.
 
 Features are only what is known when the lead is created: its campaign,
-e-mail piece, account, ICP grade, lead type and country (one-hot encoded,
-NULL as its own level, unseen levels kept), and its local creation hour,
-weekday and month.  A logistic regression is fitted with Spark MLlib on leads
+e-mail piece, account, ICP grade, lead type and country (NULL as its own
+level), and its local creation hour, weekday and month.  Levels are hashed to a
+fixed number of columns, so no list of them is kept and new ones need no care.  A logistic regression is fitted with Spark MLlib on leads
 created before a cutoff and scores the leads created on or after it.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 CATEGORICAL = ("campaign_last_touch", "identifier_last_touch", "account_last_touch", "icp_score", "lead_type",
                "country")
 NULL_LEVEL = "<missing>"
+HASHED_COLUMNS = 1 << 16
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 
 
@@ -41,18 +42,11 @@ def features(silver: DataFrame, label: str) -> DataFrame:
 
 
 def pipeline(categorical: Sequence[str] = CATEGORICAL, reg_param: float = 0.01) -> Pipeline:
-    levels = [f"{c}_level" for c in categorical]
-    indexed = [f"{c}_idx" for c in categorical]
-    onehot = [f"{c}_vec" for c in categorical]
-    stages = [
-        StringIndexer(inputCols=levels, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
-        OneHotEncoder(inputCols=["hour", "weekday", "month"], outputCols=["hour_vec", "weekday_vec", "month_vec"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=onehot + ["hour_vec", "weekday_vec", "month_vec"], outputCol="features"),
+    columns = [f"{c}_level" for c in categorical] + ["hour", "weekday", "month"]
+    return Pipeline(stages=[
+        FeatureHasher(inputCols=columns, categoricalCols=columns, numFeatures=HASHED_COLUMNS, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
-    ]
-    return Pipeline(stages=stages)
+    ])
 
 
 def split_at(feats: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:

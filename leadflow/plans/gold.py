@@ -119,7 +119,7 @@ REFRESH_LOCK = "refresh_lock"
 
 
 def refresh_exclusive(store: TableStore, raw_funnel: DataFrame, raw_metas: DataFrame,
-                      wait_seconds: float = 3600.0) -> DataFrame:
+                      wait_seconds: float | None = None) -> DataFrame:
     """The gated refresh, holding the namespace's refresh lock for its whole length.
 
     A retried refresh that starts while an earlier one is still writing waits

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import propensity
-from leadflow.plans.silver import silver
+from leadflow.plans.silver import clean_funnel_silver
 from leadflow.sources.store import session_store
 
 
 def _propensity(spark: SparkSession, tables_dir: str, label: str, output: str, cutoff: dt.datetime) -> DataFrame:
-    leads = silver(spark, tables_dir)
+    leads = clean_funnel_silver(spark, tables_dir)
     model = propensity.fit(leads, label, cutoff)
-    model.write().save(session_store(spark).folder(f"{output}_model"))
+    store = session_store(spark)
+    folder = store.folder(f"{output}_model")
+    model.write().save(folder)
+    store.replace(spark.createDataFrame([(folder,)], "folder string"), f"{output}_model")
     return propensity.score(model, leads, label, output, cutoff)
 
 
+def load_model(spark: SparkSession, output: str) -> PipelineModel:
+    """The model stored last for ``output`` ('mql_probability' or 'sal_probability'), for ``propensity.score``."""
+    return PipelineModel.load(session_store(spark).read(f"{output}_model").first()["folder"])
+
+
 def mql_propensity_model(spark: SparkSession, tables_dir: str,
                          cutoff: dt.datetime = propensity.DEFAULT_CUTOFF) -> DataFrame:
     """Fit on leads created before the cutoff, store the model, score later leads' MQL chance."""

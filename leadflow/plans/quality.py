@@ -8,13 +8,14 @@ from leadflow.operators import quality
 from leadflow.operators.cleaning import require_key
 from leadflow.operators.contracts import contract_counts, contract_rules
 from leadflow.operators.goals import build_daily_goals, typed_goals
+from leadflow.operators.metrics import delivery_metrics
 from leadflow.plans.gold import gold
 from leadflow.plans.silver import silver
 from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, TYPED_RAW_CTE, instant, local, nz, with_ctes
 from leadflow.schema import LEAD_FIELDS, RAW_FUNNEL_COLUMNS
 from leadflow.session import configure
 from leadflow.sources import bronze
-from leadflow.sources.store import session_store
+from leadflow.sources.store import TableStore, session_store
 
 REJECTS_TABLE = "clean_funnel_rejects"
 
@@ -114,9 +115,17 @@ def delivery_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.arrival_stats(bronze.raw_funnel(spark, tables_dir))
 
 
+def check_stored_tables(store: TableStore) -> DataFrame:
+    """Consistency checks of the stored gold table against the stored silver."""
+    return quality.reconciliation_checks(store.read("clean_funnel"), store.read("tb_delivery_metrics"))
+
+
 def gold_reconciliation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consistency checks of the gold table against silver."""
-    return quality.reconciliation_checks(silver(spark, tables_dir), gold(spark, tables_dir))
+    """Store silver and gold, then check the stored tables against each other."""
+    store = session_store(spark)
+    stored = store.replace(silver(spark, tables_dir), "clean_funnel")
+    store.replace(delivery_metrics(stored, build_daily_goals(bronze.raw_metas(spark, tables_dir))), "tb_delivery_metrics")
+    return check_stored_tables(store)
 
 
 # Plain-SQL statements of the same results over the bronze tables.

@@ -1,10 +1,11 @@
-"""Stored tables in a catalog namespace, replaced so readers never see a partial table.
+"""Stored tables in a catalog namespace, replaced in one catalog step.
 
-A replacement writes the new rows under a staging name first.  Only when that
-write has succeeded is the current table renamed aside, the staging table
-renamed in, and the old table dropped.  A failed computation or write leaves
-the current table untouched; the failed staging table, made by this same
-run, is dropped.
+A stored table is a view over its current version, which is a table of its own.  A
+replacement writes a new version beside it, points the view at that version and drops
+the older one.  Wherever the job fails or stops, readers see the previous or the new
+rows, never none or a part.  The next replacement drops what a stopped one has left.
+
+Two jobs must not replace the same table at once: the ``lock`` module keeps them apart.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.session import run_id
 
-STAGING = "__staging_"
-RETIRED = "__retired_"
+VERSION = "__version_"
 
 
 def _quote(name: str) -> str:
@@ -44,10 +44,6 @@ class TableStore:
         base = self.spark.catalog.getDatabase(self.namespace).locationUri.rstrip("/")
         return f"{base}/{name}_{run_id()}"
 
-    def partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{self.namespace}.{table}")
-        return [c.name for c in cols if c.isPartition]
-
     def qualified(self, table: str) -> str:
         return f"{_quote(self.namespace)}.{_quote(table)}"
 
@@ -57,45 +53,51 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def version(self, table: str) -> str:
+        """The name of the table that holds the current rows of a stored table."""
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
+        return about.where("col_name = 'View Text'").first()["data_type"].split("`")[-2]
+
+    def versions(self, table: str) -> list[str]:
+        """All versions of a stored table, with those that a stopped replacement has left."""
+        found = self.spark.sql(f"SHOW TABLES IN {_quote(self.namespace)} LIKE '{table}{VERSION}*'")
+        return [r["tableName"] for r in found.collect()]
+
+    def partition_columns(self, table: str) -> list[str]:
+        cols = self.spark.catalog.listColumns(f"{self.namespace}.{self.version(table)}")
+        return [c.name for c in cols if c.isPartition]
+
     def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-
-    def _rename(self, old: str, new: str) -> None:
-        """Rename a table; its folder moves, so catalog partition entries are rebuilt from it."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
-        if self.partition_columns(new):
-            self.spark.sql(f"ALTER TABLE {self.qualified(new)} RECOVER PARTITIONS")
-
-    def restore(self, table: str) -> None:
-        """Bring back a table left renamed aside by a run stopped between its two renames."""
-        if self.exists(table):
-            return
-        prefix = table + RETIRED
-        aside = sorted(t.name for t in self.spark.catalog.listTables(self.namespace) if t.name.startswith(prefix))
-        if aside:
-            self._rename(aside[-1], table)
+        """Drop a stored table with all its versions."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(table)}")
+        self._drop_versions(table)
+
+    def _drop_versions(self, table: str, keep: str | None = None) -> None:
+        for name in self.versions(table):
+            if name != keep:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def _point(self, table: str, version: str) -> None:
+        """Let a stored table show a version: one change of one catalog entry."""
+        # CREATE OR REPLACE VIEW drops the view before it makes the new one; ALTER VIEW doesn't.
+        verb = "ALTER" if self.exists(table) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(table)} AS SELECT * FROM {self.qualified(version)}")
 
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace ``table`` with the rows of ``df`` and return the stored table."""
         self.ensure()
-        self.restore(table)
-        token = run_id()
-        staging = f"{table}{STAGING}{token}"
-        writer = df.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        version = f"{table}{VERSION}{run_id()}"
+        rows = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
         try:
-            writer.saveAsTable(self.qualified(staging))
+            # The empty table comes first, so that the catalog knows of all files that a stopped write leaves.
+            empty = self.spark.createDataFrame([], rows.schema).write.format("parquet")
+            (empty.partitionBy(*partition_by) if partition_by else empty).saveAsTable(self.qualified(version))
+            rows.write.insertInto(self.qualified(version))
         except Exception:
-            self.drop(staging)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
             raise
-        if self.exists(table):
-            retired = f"{table}{RETIRED}{token}"
-            self._rename(table, retired)
-            self._rename(staging, table)
-            self.drop(retired)
-        else:
-            self._rename(staging, table)
+        self._point(table, version)
+        self._drop_versions(table, keep=version)
         return self.read(table)
 
     def overwrite_partition(self, df: DataFrame, table: str, column: str, value) -> DataFrame:
@@ -104,18 +106,18 @@ class TableStore:
         A static partition overwrite: the rows of every other partition are
         left as they are.  ``df`` must hold only rows of that partition.
         """
-        target = self.read(table)
+        target = self.qualified(self.version(table))
         view = f"_partition_rows_{run_id()}"
-        df.select(*[c for c in target.columns if c != column]).createOrReplaceTempView(view)
+        df.select(*[c for c in self.read(table).columns if c != column]).createOrReplaceTempView(view)
         try:
             literal = "NULL" if value is None else f"'{value}'"
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({_quote(column)} = {literal}) "
+                f"INSERT OVERWRITE TABLE {target} PARTITION ({_quote(column)} = {literal}) "
                 f"SELECT * FROM {_quote(view)}"
             )
         finally:
             self.spark.catalog.dropTempView(view)
-        self.spark.catalog.refreshTable(self.qualified(table))
+        self.spark.catalog.refreshTable(target)
         return self.read(table)
 
 

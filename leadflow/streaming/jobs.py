@@ -79,32 +79,30 @@ def apply_to_counts(store: TableStore, batch: DataFrame) -> DataFrame:
     The groups of the batch's leads before and after the merge are recounted
     from the new silver state; every other stored group keeps its row.
     Groups left without leads disappear.
+
+    The groups that the leads may leave are stored before the state changes and
+    dropped once the counts are stored.  A batch that is replayed after a stop
+    finds them there, though the state no longer tells where its leads were.
     """
-    spark = batch.sparkSession
-    incoming = history.latest_state(batch)
-    ids = incoming.select("id").distinct()
+    ids = history.latest_state(batch).select("id")
     if store.exists(STATE_TABLE):
-        old_state = store.read(STATE_TABLE)
-        old_groups = _group_keys(history.silver_of_state(old_state.join(ids, "id", "left_semi")))
-        store.replace(old_groups.distinct(), AFFECTED_TABLE)
-        new_state = history.merge_state(old_state, batch)
-    else:
-        store.replace(spark.createDataFrame([], _group_keys(history.silver_of_state(incoming)).schema),
-                      AFFECTED_TABLE)
-        new_state = incoming
-    state = store.replace(new_state, STATE_TABLE)
-    silver = history.silver_of_state(state)
-    store.replace(silver, SILVER_TABLE)
-    new_groups = _group_keys(history.silver_of_state(state.join(ids, "id", "left_semi")))
-    affected = store.read(AFFECTED_TABLE).unionByName(new_groups).distinct().alias("g")
+        left = _group_keys(history.silver_of_state(store.read(STATE_TABLE).join(ids, "id", "left_semi")))
+        if store.exists(AFFECTED_TABLE):
+            left = left.unionByName(store.read(AFFECTED_TABLE))
+        store.replace(left.distinct(), AFFECTED_TABLE)
+    silver = apply_delivery(store, batch)
+    affected = _group_keys(history.silver_of_state(store.read(STATE_TABLE).join(ids, "id", "left_semi")))
+    if store.exists(AFFECTED_TABLE):
+        affected = affected.unionByName(store.read(AFFECTED_TABLE))
+    affected = affected.distinct().alias("g")
     touched = with_calendar(silver).withColumn("account", F.col("account_last_touch")).alias("s")
-    recount = daily_metrics(touched.join(affected, _same_group("s", "g"), "left_semi").select(*silver.columns))
+    counts = daily_metrics(touched.join(affected, _same_group("s", "g"), "left_semi").select(*silver.columns))
     if store.exists(COUNTS_TABLE):
         kept = store.read(COUNTS_TABLE).alias("c").join(affected, _same_group("c", "g"), "left_anti")
-        counts = kept.unionByName(recount)
-    else:
-        counts = recount
-    return store.replace(counts, COUNTS_TABLE)
+        counts = kept.unionByName(counts)
+    stored = store.replace(counts, COUNTS_TABLE)
+    store.drop(AFFECTED_TABLE)
+    return stored
 
 
 def start_daily_counts_stream(spark: SparkSession, store: TableStore, source_dir: str, checkpoint: str,

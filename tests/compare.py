@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
+from leadflow.sources.store import VERSION
+
 TABLES = ("raw_funnel", "raw_metas", "funnel_csv_lines")
 
 
@@ -65,3 +67,11 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"first differing row:\n spark {a}\n sql   {b}"
+
+
+def stored_names(store) -> list[str]:
+    """The tables of a store, once it is sure that each has one version and nothing else is left."""
+    names = {t.tableName for t in store.spark.sql(f"SHOW TABLES IN `{store.namespace}`").collect()}
+    tables = sorted(name for name in names if VERSION not in name)
+    assert names == {*tables, *(store.version(name) for name in tables)}
+    return tables

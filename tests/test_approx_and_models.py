@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.instants import to_local
 from leadflow.functions.calendar import local_day
 from leadflow.operators.cleaning import LEAD_UTC, require_key, with_instants
+from leadflow.operators import propensity
 from leadflow.plans import analytics, models
 from leadflow.plans.silver import silver
 from leadflow.sources import bronze
@@ -62,3 +63,5 @@ def test_propensity_auc_on_held_out_leads(spark, job, label, column, floor):
     assert j.where((F.col(column) < 0) | (F.col(column) > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol=column, labelCol="label").evaluate(j)
     assert auc >= floor
+    again = propensity.score(models.load_model(spark, column), silver(spark, d), label, "again")
+    assert scored.join(again, "lead_id").where(F.abs(F.col(column) - F.col("again")) < 1e-12).count() == j.count()

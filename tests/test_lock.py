@@ -7,7 +7,7 @@ import pytest
 from leadflow.plans.gold import REFRESH_LOCK, refresh_exclusive
 from leadflow.sources.lock import LockTimeout, exclusive, try_acquire
 from leadflow.sources.store import TableStore
-from tests.compare import normalized
+from tests.compare import normalized, stored_names
 from tests.fixtures import FUNNEL_CSV, expected_gold, raw_funnel_df, raw_metas_df
 
 
@@ -41,5 +41,4 @@ def test_two_overlapping_refreshes_end_consistent(spark):
     assert results == [normalized(expected_gold())] * 2
     assert normalized(store.read("tb_delivery_metrics").collect()) == normalized(expected_gold())
     assert not store.exists(REFRESH_LOCK)
-    names = sorted(t.name for t in spark.catalog.listTables(store.namespace))
-    assert names == ["clean_funnel", "tb_delivery_metrics"]
+    assert stored_names(store) == ["clean_funnel", "tb_delivery_metrics"]

@@ -66,3 +66,31 @@ def test_contract_monitor_totals(spark, landing):
     q.awaitTermination()
     row = store.read(jobs.MONITOR_TABLE).collect()[0]
     assert (row.null_ids, row.temporal_errors, row.domain_errors) == (1, 2, 2)
+
+
+@pytest.mark.parametrize("stopped_before", [jobs.AFFECTED_TABLE, jobs.STATE_TABLE, jobs.SILVER_TABLE, jobs.COUNTS_TABLE])
+def test_counts_after_a_stop_and_replay(spark, monkeypatch, stopped_before):
+    # Made-up records: the second batch moves L1 to another account and takes L2 out.
+    first = "id,lead_created_date,account_last_touch\nL1,2024-03-05T12:00:00,acme\nL2,2024-03-05T12:00:00,acme\nL3,2024-03-05T12:00:00,acme\n"
+    second = "id,lead_created_date,account_last_touch,mql_created_date\nL1,2024-03-05T13:00:00,other,\nL2,2024-03-05T13:00:00,acme,2024-03-01T12:00:00\n"
+    template = raw_funnel_df(spark, FUNNEL_CSV).schema
+
+    def batch(text):
+        names, *lines = [line.split(",") for line in text.splitlines()]
+        return spark.createDataFrame([tuple(dict(zip(names, line)).get(c) or None for c in template.names) for line in lines], template)
+
+    store = TableStore(spark, f"replay_{stopped_before}").ensure()
+    jobs.apply_to_counts(store, batch(first))
+    replace = store.replace
+
+    def stopping(df, table, *args, **kwargs):
+        if table == stopped_before:
+            raise KeyboardInterrupt
+        return replace(df, table, *args, **kwargs)
+
+    monkeypatch.setattr(store, "replace", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.apply_to_counts(store, batch(second))
+    monkeypatch.undo()
+    counts = jobs.apply_to_counts(store, batch(second))
+    assert sorted((r.account, r.qtd_leads) for r in counts.collect()) == [("acme", 1), ("other", 1)]
