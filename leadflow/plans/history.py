@@ -13,7 +13,7 @@ from leadflow.operators.cleaning import build_silver
 from leadflow.operators.metrics import daily_metrics
 from leadflow.plans.silver import silver
 from leadflow.plans.sqltext import arrived_before_sql, clean_funnel_cte, with_ctes
-from leadflow.schema import GOLD_KEY, SILVER_COLUMNS
+from leadflow.schema import SILVER_COLUMNS
 from leadflow.session import configure, run_id
 from leadflow.sources import bronze
 from leadflow.sources.store import TableStore, session_store
