@@ -3,8 +3,8 @@
 A text is read as its words, A-Z as a-z, with single spaces between them.  Only texts
 with one of a few keywords are examined further.
 
-A rule has a label, a keyword, a pattern and a strength.  Rules apply from the most
-specific to the most general, and the words that a rule matches are taken out of the text
+A rule (``license_rules``) has a label, a pattern and a strength; its keyword, which every
+match has, is taken from the pattern.  Rules apply from the most specific to the most general, and the words that a rule matches are taken out of the text
 before the next one applies.  So a detection inside a stronger one is suppressed: "lesser
 general public license" is never also a notice of the general public license.
 
@@ -14,11 +14,14 @@ another; their labels always stay.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.license_rules import CLAIMS, LINKS, NAMES, SENTENCES
+
 # Characters that are not part of a word: all of ASCII but letters and digits.
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
@@ -29,96 +32,23 @@ PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general pub
 # A text without any of these, in any case, has no notice.
 KEYWORDS = ["licen", "copyright", "spdx", "public domain", "hereby granted", "redistribution", "all rights reserved"]
 
-# Sentences that only one licence has: label, keyword, pattern.
-SENTENCES = [
-    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "without restriction", "to deal in the software without restriction"),
-    ("isc", "hereby granted", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
-    ("bsd-3-clause", "endorse", "neither the names? of .{1,80} nor the names of its contributors may be used to endorse or promote products"),
-    ("bsd-2-clause", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("boost", "boost software", "distributed under the boost software license"),
-    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
-    ("wtfpl", "do what", "do what the fuck you want to"),
-    ("cc0-1.0", "creative commons", "to the extent possible under law .{1,80} waived all copyright"),
-    ("apache-2.0", "apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0"),
-    ("gpl", "free software", "this (?:program|library) is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "free software", "this (?:program|library) is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
-    ("agpl", "affero", "under the terms of the gnu affero general public license"),
-    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("proprietary", "confidential", "(?:proprietary and confidential|confidential and proprietary)"),
-    ("proprietary", "all rights reserved", "all rights reserved"),
-    ("public-domain", "public domain", "(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain"),
-]
-
-# Licences by name: label, SPDX identifier as words, name as a pattern, a word that every form of the name has.
-# From the most specific name to the most general.
-NAMES = [
-    ("agpl-3.0", "agpl 3 0", "affero general public licen[cs]e (?:version |v ?)?3", "affero"),
-    ("agpl", "agpl", "affero general public licen[cs]e", "affero"),
-    ("lgpl-3.0", "lgpl 3 0", "(?:lesser|library) general public licen[cs]e (?:version |v ?)?3", "general public"),
-    ("lgpl-2.1", "lgpl 2 1", "(?:lesser|library) general public licen[cs]e (?:version |v ?)?2 1", "general public"),
-    ("lgpl-2.0", "lgpl 2 0", "(?:lesser|library) general public licen[cs]e (?:version |v ?)?2", "general public"),
-    ("lgpl", "lgpl", "(?:lesser|library) general public licen[cs]e", "general public"),
-    ("gpl-3.0", "gpl 3 0", "general public licen[cs]e (?:version |v ?)?3", "general public"),
-    ("gpl-2.0", "gpl 2 0", "general public licen[cs]e (?:version |v ?)?2", "general public"),
-    ("gpl-1.0", "gpl 1 0", "general public licen[cs]e (?:version |v ?)?1", "general public"),
-    ("gpl", "gpl", "general public licen[cs]e", "general public"),
-    ("gfdl-1.3", "gfdl 1 3", "free documentation licen[cs]e (?:version |v ?)?1 3", "free documentation"),
-    ("gfdl", "gfdl", "free documentation licen[cs]e", "free documentation"),
-    ("apache-2.0", "apache 2 0", "apache (?:software )?licen[cs]e (?:version |v ?)?2(?: 0)?", "apache"),
-    ("apache-1.1", "apache 1 1", "apache (?:software )?licen[cs]e (?:version |v ?)?1 1", "apache"),
-    ("apache", "apache", "apache (?:software )?licen[cs]e", "apache"),
-    ("bsd-4-clause", "bsd 4 clause", "(?:4|four) clause bsd licen[cs]e", "bsd"),
-    ("bsd-3-clause", "bsd 3 clause", "(?:(?:3|three) clause|new|modified) bsd licen[cs]e", "bsd"),
-    ("bsd-2-clause", "bsd 2 clause", "(?:(?:2|two) clause|simplified) bsd licen[cs]e", "bsd"),
-    ("0bsd", "0bsd", "(?:0|zero) clause bsd licen[cs]e", "bsd"),
-    ("bsd", "bsd", "bsd licen[cs]e", "bsd"),
-    ("mit-0", "mit 0", "mit no attribution licen[cs]e", "mit"),
-    ("mit", "mit", "(?:mit|expat|x11) licen[cs]e", "licen"),
-    ("isc", "isc", "isc licen[cs]e", "isc"),
-    ("mpl-2.0", "mpl 2 0", "mozilla public licen[cs]e (?:version |v ?)?2(?: 0)?", "mozilla"),
-    ("mpl-1.1", "mpl 1 1", "mozilla public licen[cs]e (?:version |v ?)?1 1", "mozilla"),
-    ("mpl", "mpl", "mozilla public licen[cs]e", "mozilla"),
-    ("epl-2.0", "epl 2 0", "eclipse public licen[cs]e (?:version |v ?)?2(?: 0)?", "eclipse"),
-    ("epl-1.0", "epl 1 0", "eclipse public licen[cs]e (?:version |v ?)?1(?: 0)?", "eclipse"),
-    ("epl", "epl", "eclipse public licen[cs]e", "eclipse"),
-    ("eupl-1.2", "eupl 1 2", "european union public licen[cs]e (?:version |v ?)?1 2", "european union"),
-    ("eupl", "eupl", "european union public licen[cs]e", "european union"),
-    ("cddl-1.0", "cddl 1 0", "common development and distribution licen[cs]e", "common development"),
-    ("cpl-1.0", "cpl 1 0", "common public licen[cs]e", "common public"),
-    ("artistic-2.0", "artistic 2 0", "artistic licen[cs]e (?:version |v ?)?2(?: 0)?", "artistic"),
-    ("artistic", "artistic 1 0", "artistic licen[cs]e", "artistic"),
-    ("bsl-1.0", "bsl 1 0", "boost software licen[cs]e", "boost"),
-    ("busl-1.1", "busl 1 1", "business source licen[cs]e", "business source"),
-    ("sspl-1.0", "sspl 1 0", "server side public licen[cs]e", "server side"),
-    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e", "zlib"),
-    ("unlicense", "unlicense", "the unlicense", "unlicense"),
-    ("wtfpl", "wtfpl", "wtfpl", "wtfpl"),
-    ("psf-2.0", "psf 2 0", "python software foundation licen[cs]e", "python"),
-    ("php-3.01", "php 3 01", "php licen[cs]e", "php"),
-    ("ofl-1.1", "ofl 1 1", "(?:sil )?open font licen[cs]e", "open font"),
-    ("odbl-1.0", "odbl 1 0", "open (?:data commons open )?database licen[cs]e", "database"),
-    ("cc-by-nc-nd", "cc by nc nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s", "creative commons"),
-    ("cc-by-nc-sa", "cc by nc sa", "creative commons attribution non ?commercial share ?alike", "creative commons"),
-    ("cc-by-nc", "cc by nc", "creative commons attribution non ?commercial", "creative commons"),
-    ("cc-by-nd", "cc by nd", "creative commons attribution no ?deriv(?:ative)?s", "creative commons"),
-    ("cc-by-sa", "cc by sa", "creative commons attribution share ?alike", "creative commons"),
-    ("cc-by", "cc by", "creative commons attribution", "creative commons"),
-    ("cc0-1.0", "cc0 1 0", "cc0|creative commons zero", "c"),
-]
+# What can stand before a licence's name, and the strength of the evidence then.
+_TAGGED = " spdx license identifier"
+_GRANTED = " (?:licensed|released|distributed|available|published) under"
 
 
 def rules() -> list[tuple[str, str, str, float]]:
     """Label, keyword, pattern and strength of every rule, in the order in which they apply."""
-    found = [(label, keyword, pattern, 1.0) for label, keyword, pattern in SENTENCES]
-    found += [(label, "spdx license identifier", f"spdx license identifier {words}(?: only| or later)?", 1.0) for label, words, _, _ in NAMES]
-    for label, words, name, keyword in NAMES:
-        found.append((label, keyword, f"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?(?:gnu )?(?:{name})", 0.9))
-        found.append((label, "licenses " + words.split()[0], f"(?:opensource|gnu|apache|spdx|creativecommons) org licenses {words}", 0.8))
-        found.append((label, keyword, f"(?:gnu )?(?:{name})", 0.6))
-    return found + [("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d", 0.3)]
+    parts = [(SENTENCES, 1.0), (LINKS, 0.8), (NAMES, 0.6), (CLAIMS, 0.3)]
+    return [(label, keyword(pattern), pattern, strength) for part, strength in parts for label, pattern in part]
+
+
+def keyword(pattern: str) -> str:
+    """The longest beginning of a word that every match of ``pattern`` has."""
+    plain, before = re.sub(r"\\d|\.\{.*?\}|[a-z ]\?", "#", pattern.replace("(?:", "(")), None
+    while plain != before:
+        plain, before = re.sub(r"\([^()]*\)[?*]?", "#", plain), plain
+    return max(re.findall(r"(?:^| )([0-9a-z©]+)", plain), key=len)
 
 
 def _applied(text: Column) -> Column:
@@ -127,11 +57,14 @@ def _applied(text: Column) -> Column:
 
     def apply(state: Column, rule: Column) -> Column:
         pattern = F.concat(F.lit(" (?:"), rule.pattern, F.lit(")(?= )"))
-        matches = F.contains(state.text, rule.keyword) & F.regexp_like(state.text, pattern)
+        matches = F.contains(state.text, F.concat(F.lit(" "), rule.keyword)) & F.regexp_like(state.text, pattern)
+        # The pattern itself may begin with the words before the name.
+        tagged = F.regexp_like(state.text, F.concat(F.lit(f"(?={_TAGGED} )(?:{_TAGGED})?"), pattern))
+        granted = F.regexp_like(state.text, F.concat(F.lit(f"(?={_GRANTED} )(?:{_GRANTED}(?: the| terms| of| gnu| an?)*)?"), pattern))
         after = F.struct(
             F.regexp_replace(state.text, pattern, F.lit(" /")).alias("text"),
             F.concat(state.labels, F.array(rule.label)).alias("labels"),
-            F.greatest(state.score, rule.strength).alias("score"),
+            F.greatest(state.score, rule.strength, F.when(tagged, 1.0).when(granted, 0.9)).alias("score"),
         )
         return F.when(matches, after).otherwise(state)
 
@@ -162,7 +95,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spotted = reduce(Column.__or__, [F.contains(lower, F.lit(keyword)) for keyword in KEYWORDS])
     plain = F.regexp_replace(F.translate("text", _UPPER, _LOWER), _GAP + "+", " ")
     rows = rows.select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), F.when(spotted, F.trim(plain)).alias("plain"))
-    rows = rows.withColumns({"words": F.split("plain", " "), "found": F.when(F.col("plain").isNotNull(), _applied(F.concat(F.lit(" "), "plain", F.lit(" "))))})
+    rows = rows.withColumns({"words": F.split("plain", " "), "found": F.when(F.col("plain").isNotNull(), _applied(F.regexp_replace(F.concat(F.lit(" "), "plain", F.lit(" ")), " licence", " license")))})
     rows = rows.withColumns({label: _places(F.col("words"), phrase) for label, phrase in PHRASES.items()})
     rows = rows.withColumns({
         "places": F.concat(*PHRASES),
