@@ -1,12 +1,13 @@
 """License notices in texts, found by ordered signature rules.
 
 A text is read as its words, A-Z as a-z, with single spaces between them.  Only texts
-with one of a few keywords are examined further.
+with the keyword of a rule are examined further.
 
 A rule (``license_rules``) has a label, a pattern and a strength; its keyword, which every
-match has, is taken from the pattern.  Rules apply from the most specific to the most general, and the words that a rule matches are taken out of the text
-before the next one applies.  So a detection inside a stronger one is suppressed: "lesser
-general public license" is never also a notice of the general public license.
+match has, is taken from the pattern.  Rules apply from the most specific to the most
+general, and the words that a rule matches are taken out of the text before the next one
+applies.  So a detection inside a stronger one is suppressed: "lesser general public
+license" is never also a notice of the general public license.
 
 Some plain phrases (``PHRASES``) are counted besides, wherever their words stand one after
 another; their labels always stay.
@@ -15,7 +16,7 @@ another; their labels always stay.
 from __future__ import annotations
 
 import re
-from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,6 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# A text without any of these, in any case, has no notice.
-KEYWORDS = ["licen", "copyright", "spdx", "public domain", "hereby granted", "redistribution", "all rights reserved"]
-
 # What can stand before a licence's name, and the strength of the evidence then.
 _TAGGED = " spdx license identifier"
 _GRANTED = " (?:licensed|released|distributed|available|published) under"
@@ -51,6 +49,14 @@ def keyword(pattern: str) -> str:
     return max(re.findall(r"(?:^| )([0-9a-z©]+)", plain), key=len)
 
 
+def _gate() -> str:
+    """A pattern that every text with a notice matches: a word that begins as the keyword of a rule or phrase."""
+    words = {rule[1] for rule in rules()} | {keyword(phrase) for phrase in PHRASES.values()}
+    shortest = sorted(word for word in words if not any(word != other and word.startswith(other) for other in words))
+    branches = [first + "(?:" + "|".join(word[1:] for word in group) + ")" for first, group in groupby(shortest, key=lambda word: word[0])]
+    return f"(?i)(?:^|{_GAP})(?:{'|'.join(branches)})".replace("icens", "icen[cs]")
+
+
 def _applied(text: Column) -> Column:
     """Labels and the largest strength of the rules that match, each on what earlier ones have left of the text."""
     table = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(("label", "keyword", "pattern", "strength"), rule)]) for rule in rules()])
@@ -91,8 +97,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     evidence, 0 without any.  A null text counts as empty.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lower = F.lower("text")
-    spotted = reduce(Column.__or__, [F.contains(lower, F.lit(keyword)) for keyword in KEYWORDS])
+    spotted = F.regexp_like("text", F.lit(_gate()))
     plain = F.regexp_replace(F.translate("text", _UPPER, _LOWER), _GAP + "+", " ")
     rows = rows.select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), F.when(spotted, F.trim(plain)).alias("plain"))
     rows = rows.withColumns({"words": F.split("plain", " "), "found": F.when(F.col("plain").isNotNull(), _applied(F.regexp_replace(F.concat(F.lit(" "), "plain", F.lit(" ")), " licence", " license")))})

@@ -299,11 +299,13 @@ NOTICES = {
         Confidential and proprietary
         Unauthorized copying of this file, via any medium, is strictly prohibited
         No part of this publication may be reproduced
-        All rights reserved.""",
+        All rights reserved.
+        All rights\\nreserved""",
     "public-domain": """
         https://creativecommons.org/publicdomain/mark/1.0/
         http://creativecommons.org/licenses/publicdomain/
         This work is in the public domain.
+        placed in the public-domain
         No copyright is claimed
         Public Domain Mark""",
     "copyright": """
@@ -311,7 +313,7 @@ NOTICES = {
         © 2021 Ann Example""",
     "apache-2.0,mit": "SPDX-License-Identifier: Apache-2.0 OR MIT",
 }
-CASES = [(labels, line.strip()) for labels, lines in NOTICES.items() for line in lines.strip().split("\n")]
+CASES = [(labels, line.strip().replace("\\n", "\n")) for labels, lines in NOTICES.items() for line in lines.strip().split("\n")]
 
 
 def test_every_rule_finds_a_notice():
@@ -328,7 +330,7 @@ def test_every_rule_finds_a_notice():
 
 
 def test_notices_get_their_labels(spark):
-    docs = spark.createDataFrame([(i, notice + "\nSee the licensor.") for i, (_, notice) in enumerate(CASES)], "doc_id int, text string")
+    docs = spark.createDataFrame([(i, notice) for i, (_, notice) in enumerate(CASES)], "doc_id int, text string")
     found = {r.doc_id: r for r in scan_licenses(docs).collect()}
     # The labels of plain phrases always stay.
     wrong = [(notice, found[i].labels) for i, (labels, notice) in enumerate(CASES) if set(found[i].labels.split(",")) - set(found[i].base_labels.split(",")) - set(labels.split(",")) or not set(labels.split(",")) <= set(found[i].labels.split(","))]
