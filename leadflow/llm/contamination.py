@@ -1,8 +1,11 @@
-"""Documents that hold passages of a benchmark, with up to a share of their characters changed.
+"""Documents that hold passages of a benchmark, with a share of their characters or a few whole words changed.
 
 By the pigeonhole principle, an item matched with at most k edits keeps at least one of
 k + 1 pieces unchanged.  All pieces of all items are sought in one pass (Aho-Corasick),
 and around each piece found the whole item is compared by Myers' bit-parallel edit distance.
+In the same way, an item with at most w words replaced, added or left out keeps one of w + 1
+runs of its words, whatever the length of the new words.  These runs are long and rarely
+found by chance, and the words around them are compared one by one.
 
 Texts are compared by their letters and digits in lower case, with single spaces between
 words.  Items match from word start to word end only where they have no edit.  Items too
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.frames import text_slices
 
+CHANGED_WORDS = 2
 ITEMS_AT_ONCE = 20_000  # items of one search; more are sought in further passes over the documents
 
 _SIGNS = bytes(x for x in range(128) if not chr(x).isalnum())
@@ -55,23 +59,58 @@ def edit_distance(pattern: str, text: str) -> int:
     return least
 
 
+def word_edits(words: list[str], others: list[str], limit: int) -> int:
+    """Fewest words to replace, add or leave out to turn ``words`` into any beginning of ``others``, or more than ``limit``."""
+    same = 0
+    while same < min(len(words), len(others)) and words[same] == others[same]:
+        same += 1
+    if same == len(words) or limit == 0:
+        return int(same < len(words))
+    words, others = words[same:], others[same:]
+    return 1 + min(word_edits(*rest, limit - 1) for rest in ((words[1:], others[1:]), (words[1:], others), (words, others[1:])))
+
+
+def _words_around(text: str, begin: int, end: int, before: int, after: int) -> tuple[list[str], list[str], str]:
+    """Up to ``before`` words that end at the space ``begin``, the last first, ``after`` words from the space ``end`` on, and the text from the first to the last."""
+    left, right = [], []
+    while len(left) < before and begin > 0:
+        begin, last = text.rindex(" ", 0, begin), begin
+        left.append(text[begin + 1 : last])
+    while len(right) < after and end < len(text) - 1:
+        end, last = text.index(" ", end + 1), end
+        right.append(text[last + 1 : end])
+    return left, right, text[begin : end + 1]
+
+
 @dataclass
 class PassageFinder:
-    """Finds items (id, plain text) in plain texts with at most ``error_share`` of their characters edited."""
+    """Finds items (id, plain text) in plain texts with at most ``error_share`` of their characters edited.
+
+    Items with at most ``CHANGED_WORDS`` words changed, and no more than a fifth of their words, are found too.
+    """
 
     items: list[tuple[int, str]]
     error_share: float
 
     def __post_init__(self):
         self.pieces = ahocorasick.Automaton()
+        self.runs = ahocorasick.Automaton()
         for number, (_, item) in enumerate(self.items):
             errors = int(len(item) * self.error_share)
             bounds = [len(item) * i // (errors + 1) for i in range(errors + 2)]
             for begin, end in zip(bounds[:-1], bounds[1:]):
                 self.pieces.get(item[begin:end], None) or self.pieces.add_word(item[begin:end], [])
                 self.pieces.get(item[begin:end]).append((number, end, errors))
-        if len(self.pieces):
-            self.pieces.make_automaton()
+            words = item.split()
+            changes = min(CHANGED_WORDS, len(words) // 5)
+            bounds = [len(words) * i // (changes + 1) for i in range(changes + 2)]
+            for begin, end in zip(bounds[:-1], bounds[1:]) if changes else ():
+                run = f" {' '.join(words[begin:end])} "
+                self.runs.get(run, None) or self.runs.add_word(run, [])
+                self.runs.get(run).append((number, words[:begin][::-1], words[end:], changes))
+        for automaton in (self.pieces, self.runs):
+            if len(automaton):
+                automaton.make_automaton()
 
     def find(self, text: str) -> dict[int, int]:
         """The ids of the items found, each with its fewest edits."""
@@ -89,6 +128,17 @@ class PassageFinder:
                         edits = edit_distance(item, text[max(0, begin - errors) : begin + len(item) + errors]) if errors else 1
                     if edits <= errors:
                         found[item_id] = min(edits, found.get(item_id, edits))
+        for last, runs in self.runs.iter(text) if len(self.runs) else ():
+            for number, before, after, changes in runs:
+                item_id, item = self.items[number]
+                if found.get(item_id) == 0:
+                    continue
+                begin = last + 1 - (len(item) - sum(len(word) + 1 for word in before + after))
+                left, right, around = _words_around(text, begin, last, len(before) + changes, len(after) + changes)
+                changed = word_edits(before, left, changes)
+                if changed <= changes and changed + word_edits(after, right, changes - changed) <= changes:
+                    edits = edit_distance(item, around)
+                    found[item_id] = min(edits, found.get(item_id, edits))
         return found
 
 

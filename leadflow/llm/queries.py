@@ -70,7 +70,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of ``benchmark`` that one of ``documents`` holds, with up to 5% of its characters changed."""
+    """Every passage of ``benchmark`` that one of ``documents`` holds, with up to 5% of its characters or two of its words changed."""
     return find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 

@@ -8,7 +8,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from leadflow.llm import vector_search
-from leadflow.llm.contamination import edit_distance, find_passages, without_passages
+from leadflow.llm.contamination import edit_distance, find_passages, without_passages, word_edits
 from leadflow.llm.token_counts import PrefixCounter, count_tokens
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -59,6 +59,35 @@ def test_passages_are_found_with_edits(spark):
     assert find_passages(docs, benchmark.limit(0)).count() == 0 and find_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_passages_are_found_with_other_words(spark):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards quietly mix a very strange green potion"
+    texts = {
+        1: item.replace("wizards", "accountants"), 2: item.replace("quick", "extraordinarily").replace("potion", "marmalade"),
+        3: item.replace("fox", "fox suddenly").replace("strange ", ""), 4: item.replace("the quick", "some unbelievably"),
+        5: item.replace("quick", "sleepy").replace("wizards", "accountants").replace("potion", "marmalade"),
+        6: item.replace("brown fox", "small hungry elephant"), 7: "seven wizards quietly mix a very strange green potion",
+    }
+    docs = spark.createDataFrame([(i, f"Before {text}, after.") for i, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.edits for r in find_passages(docs, benchmark).collect()}
+    assert set(found) == {1, 2, 3, 4} and found[1] == edit_distance(item, texts[1]) > 0.05 * len(item)
+    assert {r.doc_id for r in without_passages(docs, benchmark).collect()} == {5, 6, 7}
+
+
+def test_word_edits_match_the_table_method():
+    rng = random.Random(4)
+    for _ in range(400):
+        words, others = (rng.choices("abc", k=rng.randint(0, 7)) for _ in range(2))
+        column = list(range(len(words) + 1))
+        least = column[-1]
+        for other in others:
+            above, column[0] = column[0], column[0] + 1
+            for i in range(1, len(column)):
+                above, column[i] = column[i], min(column[i] + 1, column[i - 1] + 1, above + (words[i - 1] != other))
+            least = min(least, column[-1])
+        assert min(word_edits(words, others, 2), 3) == min(least, 3)
+
+
 def test_token_counts_of_every_prefix():
     with open(MODEL, "rb") as file:
         counter = PrefixCounter(file.read())
