@@ -49,21 +49,30 @@ def keyword(pattern: str) -> str:
     return max(re.findall(r"(?:^| )([0-9a-z©]+)", plain), key=len)
 
 
-def _gate() -> str:
-    """A pattern that every text with a notice matches: a word that begins as the keyword of a rule or phrase."""
+def _beginnings() -> list[str]:
+    """The keywords of all rules and phrases, sorted, without those that begin with another."""
     words = {rule[1] for rule in rules()} | {keyword(phrase) for phrase in PHRASES.values()}
-    shortest = sorted(word for word in words if not any(word != other and word.startswith(other) for other in words))
-    branches = [first + "(?:" + "|".join(word[1:] for word in group) + ")" for first, group in groupby(shortest, key=lambda word: word[0])]
-    return f"(?i)(?:^|{_GAP})(?:{'|'.join(branches)})".replace("icens", "icen[cs]")
+    return sorted(word for word in words if not any(word != other and word.startswith(other) for other in words))
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of some sorted words, with a branch for each first letter."""
+    return "|".join(first + "(?:" + "|".join(word[1:] for word in group) + ")" for first, group in groupby(words, key=lambda word: word[0]))
 
 
 def _applied(text: Column) -> Column:
     """Labels and the largest strength of the rules that match, each on what earlier ones have left of the text."""
-    table = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(("label", "keyword", "pattern", "strength"), rule)]) for rule in rules()])
+    beginnings = _beginnings()
+    table = F.array(*[
+        F.struct(F.lit(label).alias("label"), F.lit(next(filter(word.startswith, beginnings))).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(strength).alias("strength"))
+        for label, word, pattern, strength in rules()
+    ])
+    # One pass over the text tells which rules can match at all.
+    present = F.array_distinct(F.regexp_extract_all(text, F.lit(f" ({_any_of(beginnings)})"), F.lit(1)))
 
     def apply(state: Column, rule: Column) -> Column:
         pattern = F.concat(F.lit(" (?:"), rule.pattern, F.lit(")(?= )"))
-        matches = F.contains(state.text, F.concat(F.lit(" "), rule.keyword)) & F.regexp_like(state.text, pattern)
+        matches = F.regexp_like(state.text, pattern)
         # The pattern itself may begin with the words before the name.
         tagged = F.regexp_like(state.text, F.concat(F.lit(f"(?={_TAGGED} )(?:{_TAGGED})?"), pattern))
         granted = F.regexp_like(state.text, F.concat(F.lit(f"(?={_GRANTED} )(?:{_GRANTED}(?: the| terms| of| gnu| an?)*)?"), pattern))
@@ -75,7 +84,8 @@ def _applied(text: Column) -> Column:
         return F.when(matches, after).otherwise(state)
 
     start = F.struct(text.alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
-    return F.aggregate(table, start, apply)
+    tried = F.flatten(F.transform(F.array(present), lambda words: F.filter(table, lambda rule: F.array_contains(words, rule.keyword))))
+    return F.aggregate(tried, start, apply)
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -97,7 +107,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     evidence, 0 without any.  A null text counts as empty.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spotted = F.regexp_like("text", F.lit(_gate()))
+    # In any case and spelling, a text without any of the keywords has no notice.
+    spotted = F.regexp_like("text", F.lit(f"(?i)(?:^|{_GAP})(?:{_any_of(_beginnings())})".replace("icens", "icen[cs]")))
     plain = F.regexp_replace(F.translate("text", _UPPER, _LOWER), _GAP + "+", " ")
     rows = rows.select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), F.when(spotted, F.trim(plain)).alias("plain"))
     rows = rows.withColumns({"words": F.split("plain", " "), "found": F.when(F.col("plain").isNotNull(), _applied(F.regexp_replace(F.concat(F.lit(" "), "plain", F.lit(" ")), " licence", " license")))})
