@@ -6,8 +6,9 @@ A choice stands in a group, and every pattern has a word whose beginning is fixe
 
 # Between a name and its version: "gpl 3", "gplv3", "gpl v3", "license version 3".
 V = "(?: version)? ?(?:v ?)?"
-# Before identifiers that are also common words or names.
-TAG = "(?:spdx license identifier|license|licensed under|released under|distributed under|available under|published under)(?: /(?: or| and)| the)* "
+# Before identifiers that are also common words or names.  "/" stands for a notice already found.  The
+# repeated part never gives words back, as the regex engine would need stack for each of them.
+TAG = "(?:spdx license identifier|license|licensed under|released under|distributed under|available under|published under)(?: /(?: or| and)| the)*+ "
 
 # Wording of the licences and of their standard notices.
 SENTENCES = [
@@ -147,7 +148,8 @@ NAMES = [
     ("cc-by-nc", "cc by nc"),
     ("cc-by-nd", "cc by nd"),
     ("cc-by-sa", "cc by sa"),
-    ("cc-by", "cc by"),
+    ("cc-by", "cc by(?= \\d| license| $)"),
+    ("cc-by", f"{TAG}cc by"),
     ("cc-by-sa", "ccbysa"),
     ("cc0-1.0", "cc0"),
     ("cc0-1.0", "cc zero"),
@@ -182,7 +184,7 @@ NAMES = [
     ("apache-1.1", f"apache (?:software )?license{V}1 1"),
     ("apache", "apache (?:software )?license"),
     ("apache-2.0", f"apache{V}2(?: 0)? license"),
-    ("apache-2.0", f"apache{V}2 0"),
+    ("apache-2.0", f"apache{V}2 0(?! (?:\\d|unix|debian|ubuntu|centos|red hat|win))"),  # not the web server
     ("apache-2.0", "asl 2 0"),
     ("bsd-4-clause", "(?:4|four) clause bsd"),
     ("bsd-3-clause", "(?:3|three) clause bsd"),
@@ -194,7 +196,7 @@ NAMES = [
     ("bsd-3-clause", "bsd 3 clause"),
     ("bsd-2-clause", "bsd 2 clause"),
     ("0bsd", "0bsd"),
-    ("bsd", "bsd (?:style )?license"),
+    ("bsd", "bsd (?:style )?licenses?"),
     ("bsd", f"{TAG}bsd"),
     ("mit-0", "mit no attribution"),
     ("mit-0", f"{TAG}mit 0"),
@@ -202,6 +204,8 @@ NAMES = [
     ("mit", "expat license"),
     ("mit", "x11 license"),
     ("mit", f"{TAG}mit"),
+    ("mit", "mit (?:or|and) (?:the )?/"),
+    ("mit", "mit / licensed?"),  # "MIT/GPL license"; without the last word it may be German
     ("isc", "isc license"),
     ("isc", f"{TAG}isc"),
     ("mpl-2.0", f"mozilla public license{V}2"),

@@ -75,7 +75,7 @@ def _applied(text: Column) -> Column:
         matches = F.regexp_like(state.text, pattern)
         # The pattern itself may begin with the words before the name.
         tagged = F.regexp_like(state.text, F.concat(F.lit(f"(?={_TAGGED} )(?:{_TAGGED})?"), pattern))
-        granted = F.regexp_like(state.text, F.concat(F.lit(f"(?={_GRANTED} )(?:{_GRANTED}(?: the| terms| of| gnu| an?)*)?"), pattern))
+        granted = F.regexp_like(state.text, F.concat(F.lit(f"(?={_GRANTED} )(?:{_GRANTED}(?: the| terms| of| gnu| an?){{0,4}})?"), pattern))
         after = F.struct(
             F.regexp_replace(state.text, pattern, F.lit(" /")).alias("text"),
             F.concat(state.labels, F.array(rule.label)).alias("labels"),

@@ -16,7 +16,9 @@ from leadflow.llm.near_duplicates import near_duplicates
 from leadflow.llm.quality import fit_quality, score_quality
 from leadflow.llm.repeated_passages import remove_repeated_passages
 from leadflow.llm.sharding import assign_shards
+from leadflow.llm.source_divergence import compare_sources
 from leadflow.llm.token_counts import count_tokens
+from leadflow.llm.token_ids import decode_ids, encode_texts
 from leadflow.llm.vector_search import nearest_vectors
 
 
@@ -30,6 +32,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth of ``embeddings`` (by id), the five others with the largest inner product."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
@@ -66,7 +72,23 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     The vocabulary ``piece_bpe_32k.model`` is read from the folder in ``TOKENIZER_DIR``.
     """
-    return count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), limit=4096)
+    return count_tokens(_table(spark, folder, "documents"), _vocabulary(), limit=4096)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every one of ``documents`` and decode it again; ids and text as digests, to compare with other encoders.
+
+    The vocabulary is that of ``document_tokens``.
+    """
+    ids = encode_texts(_table(spark, folder, "documents"), _vocabulary())
+    numbers = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    digests = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), "ids")
+    return decode_ids(digests, _vocabulary()).select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the sources of each language of ``documents`` by the words they use, and name those typical of each."""
+    return compare_sources(_table(spark, folder, "documents"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -292,7 +292,8 @@ NOTICES = {
         Creative Commons Attribution 4.0
         Attribution 4.0 International
         Creative Commons BY 4.0
-        CC BY 4.0""",
+        CC BY 4.0
+        Licensed under CC BY; see below""",
     "creative-commons": "under a Creative Commons license",
     "proprietary": """
         Proprietary and confidential
@@ -311,7 +312,11 @@ NOTICES = {
     "copyright": """
         Copyright (c) 2020 Ann Example
         © 2021 Ann Example""",
-    "apache-2.0,mit": "SPDX-License-Identifier: Apache-2.0 OR MIT",
+    "apache-2.0,mit": """
+        SPDX-License-Identifier: Apache-2.0 OR MIT
+        MIT or Apache-2.0""",
+    "gpl,mit": "dual MIT/GPL license",
+    "bsd,mit": "licensed under the MIT and the BSD licenses",
 }
 CASES = [(labels, line.strip().replace("\\n", "\n")) for labels, lines in NOTICES.items() for line in lines.strip().split("\n")]
 
@@ -337,3 +342,16 @@ def test_notices_get_their_labels(spark):
     assert wrong == []
     scores = {notice: found[i].score for i, (_, notice) in enumerate(CASES)}
     assert [scores[x] for x in ("SPDX-License-Identifier: MIT", "Licensed under CC BY-NC 4.0.", "creativecommons.org/licenses/by-sa/4.0", "CC BY 4.0")] == [1.0, 0.9, 0.8, 0.6]
+
+
+def test_other_uses_of_the_names_are_no_notices(spark):
+    texts = ["Server: Apache/2.0.52 (Unix)", "Apache/2.0 (Debian)", "Please cc by email all of the team", "Software mit GPL", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == ["", "", "", "gpl", "", ""]
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_many_repeated_words_are_read(spark):
+    text = "licensed under " + "the " * 200_000 + "mit end, under the terms of " + "the terms of " * 70_000 + "gpl"
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert found.labels == "gpl,mit" and found.n_words == 2 + 200_000 + 6 + 210_000 + 1
