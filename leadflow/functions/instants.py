@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadflow.schema import REPORT_ZONE
 
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,31 +27,21 @@ def utc_instant(text: Column | str, what: str = "timestamp") -> Column:
 
     Accepted: an ISO date, alone (midnight) or with a time ('hh:mm:ss' after a
     space or 'T', with optional fraction), the latter followed by nothing
-    (UTC), 'Z', ' UTC' or an offset of at most 14 hours as +hh, +hhmm or
-    +hh:mm (or with '-').  NULL stays NULL; any other text fails the job,
-    naming the value.  The expression is written so each part is evaluated
-    once per value: fixed-position checks on the text, one cast of the text
-    without its zone suffix, and ``coalesce`` to raise on a failed parse.
+    (UTC), 'Z', ' UTC' or an offset as +hh, +hhmm or +hh:mm (or with '-').
+    NULL stays NULL; any other text fails the job, naming the value.
+
+    One cast reads time and zone together.  Text without a zone gets a 'Z'
+    first, so the session's own zone never matters.
     """
     t = _col(text)
-    n = F.length(t)
-    signs = ("+", "-")
-    # An offset starts after the 19 characters of the date and time; its length tells its form.
-    offset = (F.when(F.substring(t, -6, 1).isin(*signs) & (F.substring(t, -3, 1) == ":") & (n >= 25), F.lit(6))
-              .when(F.substring(t, -5, 1).isin(*signs) & (n >= 24), F.lit(5))
-              .when(F.substring(t, -3, 1).isin(*signs) & (n >= 22), F.lit(3)).otherwise(F.lit(0)))
-    suffix = F.when(t.endswith("Z"), F.lit(1)).when(t.endswith(" UTC"), F.lit(4)).otherwise(offset)
-    shape_ok = ((_char(t, 5) == "-") & (_char(t, 8) == "-") & _char(t, 11).isin(" ", "T")
-                & (_char(t, 14) == ":") & (_char(t, 17) == ":")) | (n == 10)
-    fraction = F.substring(t, F.lit(20), n - suffix - 19)
-    # Without this check the cast would accept a zone after the seconds and ignore it.
-    shape_ok = shape_ok & ((n - suffix <= 19) | fraction.rlike("^[.][0-9]+$"))
-    minutes = (F.substring(t, n - suffix + 2, F.lit(2)).try_cast("int") * 60
-               + F.when(suffix == 3, F.lit(0)).otherwise(F.substring(t, -2, 2).try_cast("int")))
-    minutes = F.when(minutes <= 14 * 60, F.when(F.substring(t, n - suffix + 1, F.lit(1)) == "-", -minutes).otherwise(minutes))
-    offset_minutes = F.when(suffix.isin(3, 5, 6), minutes).otherwise(F.lit(0))
-    wall = F.substring(t, F.lit(1), n - suffix).try_cast("timestamp_ntz")
-    utc = F.when(shape_ok, wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes))
+    date_and_time = ((_char(t, 5) == "-") & (_char(t, 8) == "-") & _char(t, 11).isin(" ", "T")
+                     & (_char(t, 14) == ":") & (_char(t, 17) == ":"))
+    zone = F.substring(t, F.lit(20), F.length(t))
+    has_zone = zone.endswith("Z") | (zone == " UTC") | zone.contains("+") | zone.contains("-")
+    instant = (F.when(date_and_time & (F.length(t) == 19), F.concat(t, F.lit("Z")))
+               .when(date_and_time & ~F.substring(t, -2, 1).isin("+", "-") & ~t.endswith("."), F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))))
+               .when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00Z")))).try_cast("timestamp")
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what} text: "), t))
     return F.when(t.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(utc, failure))
 
