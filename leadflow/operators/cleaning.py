@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.instants import to_local, utc_instant
 from leadflow.functions.missing import MISSING_TOKENS, normalize_missing, nullify_missing
 from leadflow.functions.parsing import parse_flag, parse_ymd_date
-from leadflow.schema import LEAD_FIELDS, REPORT_ZONE, SILVER_COLUMNS, TEXT_DIMENSIONS
+from leadflow.schema import LEAD_FIELDS, REPORT_ZONE, SILVER_COLUMNS, TEXT_DIMENSIONS, TIE_BREAKERS
 
 # Names of the typed helper columns added by ``type_lead_records``.
 LEAD_UTC, MQL_UTC, SAL_UTC = "lead_utc", "mql_utc", "sal_utc"
@@ -92,7 +92,7 @@ def stage_order_ok(lead: Column | str, *stages: Column | str) -> Column:
 
 
 def latest_lead_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS,
-                        tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
+                        tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """Typed records reduced to the newest one per id (after dropping missing ids)."""
     typed = type_lead_records(raw, tokens)
     keyed = typed.where(F.col("id").isNotNull())
@@ -121,13 +121,13 @@ def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE, keep_utc: boo
 
 
 def build_silver_with_utc(raw: DataFrame, zone: str = REPORT_ZONE, tokens: Iterable[str] = MISSING_TOKENS,
-                          tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
+                          tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """The silver rows plus their UTC instants ``lead_utc``, ``mql_utc`` and ``sal_utc``."""
     return silver_from_latest(latest_lead_records(raw, tokens, tiebreak), zone, keep_utc=True)
 
 
 def build_silver(raw: DataFrame, zone: str = REPORT_ZONE, tokens: Iterable[str] = MISSING_TOKENS,
-                 tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
+                 tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """The cleaned lead table: one typed row per lead id.
 
     Order matters and is kept: drop missing ids, keep each id's newest record

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.operators.cleaning import keep_latest, silver_from_latest, type_lead_records, LEAD_UTC
-from leadflow.schema import GOLD_KEY, SILVER_COLUMNS
+from leadflow.schema import GOLD_KEY, SILVER_COLUMNS, TIE_BREAKERS
 
 
 def utc_instant_literal(value: str | dt.datetime) -> Column:
@@ -78,7 +78,7 @@ def restatements(before: DataFrame, after: DataFrame, key: Sequence[str] = GOLD_
     return out.where(differs)
 
 
-def latest_state(raw: DataFrame, tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
+def latest_state(raw: DataFrame, tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """Typed records reduced to the newest per id: the state silver is derived from."""
     typed = type_lead_records(raw).where(F.col("id").isNotNull())
     order = [LEAD_UTC] + [c for c in tiebreak if c in typed.columns]
@@ -86,7 +86,7 @@ def latest_state(raw: DataFrame, tiebreak: Sequence[str] = ("received_at", "sour
 
 
 def merge_state(state: DataFrame, delivery: DataFrame,
-                tiebreak: Sequence[str] = ("received_at", "source_file")) -> DataFrame:
+                tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """Merge a delivery of raw records into the newest-record state.
 
     The newest record per id wins, whichever side it comes from, so merging is

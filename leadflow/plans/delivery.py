@@ -72,5 +72,5 @@ def delivery_metrics_month_backfill(spark: SparkSession, tables_dir: str,
     elif store.partition_columns(GOLD_TABLE) != [MONTH_COLUMN]:
         store.replace(store.read(GOLD_TABLE), GOLD_TABLE, partition_by=[MONTH_COLUMN])
     rows = month_rows(silver(spark, tables_dir), build_daily_goals(bronze.raw_metas(spark, tables_dir)), month)
-    stored = store.overwrite_partition(rows, GOLD_TABLE, MONTH_COLUMN, month.isoformat())
+    stored = store.replace_partitions(rows, GOLD_TABLE, MONTH_COLUMN, [month])
     return stored.where(F.col(MONTH_COLUMN) == F.lit(month)).select(*GOLD_COLUMNS)

@@ -22,6 +22,9 @@ ARRIVAL_FIELDS = ("source_file", "received_at")
 
 RAW_FUNNEL_COLUMNS = LEAD_FIELDS + ARRIVAL_FIELDS
 
+# What settles ties between records of a lead with the same creation instant, as far as a table has it.
+TIE_BREAKERS = ("received_at", "source_file", "source_line")
+
 # The five fields of a long-form goal row.
 GOAL_FIELDS = ("data", "conta", "perfil", "etapa", "meta")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every funnel job wants: UTC session time (only used when rendering
 # instants; the jobs' own arithmetic does not depend on it), ANSI errors on bad
@@ -67,6 +67,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def stored_midway(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the cluster's checkpoint folder and return it without its lineage."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def run_id() -> str:
     """A short unique token for names of one run's staging objects."""
     return uuid.uuid4().hex[:12]

@@ -1,9 +1,11 @@
 """Stored tables in a catalog namespace, replaced in one catalog step.
 
 A stored table is a view over its current version, which is a table of its own.  A
-replacement writes a new version beside it, points the view at that version and drops
-the older one.  Wherever the job fails or stops, readers see the previous or the new
-rows, never none or a part.  The next replacement drops what a stopped one has left.
+replacement writes a new version beside it and points the view at that version.  The
+version before stays until the next replacement, so that readers of it can finish; older
+ones, and what a stopped replacement has left, are dropped.  Single partitions are replaced
+the same way: new files first, then one change of the catalog.  Wherever the job fails or
+stops, readers see the previous or the new rows, never none or a part.
 
 Two jobs must not replace the same table at once: the ``lock`` module keeps them apart.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.session import run_id
 
@@ -72,9 +75,13 @@ class TableStore:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(table)}")
         self._drop_versions(table)
 
-    def _drop_versions(self, table: str, keep: str | None = None) -> None:
+    def drop_previous(self, table: str) -> None:
+        """Drop all versions of a stored table but the current one, so that no removed row stays in storage."""
+        self._drop_versions(table, self.version(table))
+
+    def _drop_versions(self, table: str, *keep: str | None) -> None:
         for name in self.versions(table):
-            if name != keep:
+            if name not in keep:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def _point(self, table: str, version: str) -> None:
@@ -96,27 +103,30 @@ class TableStore:
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
             raise
+        previous = self.version(table) if self.exists(table) else None
         self._point(table, version)
-        self._drop_versions(table, keep=version)
+        self._drop_versions(table, version, previous)
         return self.read(table)
 
-    def overwrite_partition(self, df: DataFrame, table: str, column: str, value) -> DataFrame:
-        """Replace the rows of one partition (``column`` = ``value``) of a partitioned table.
+    def replace_partitions(self, df: DataFrame, table: str, column: str, values: Sequence) -> DataFrame:
+        """Replace the rows of the partitions ``values`` of ``column`` by those of ``df``, which has rows of no others.
 
-        A static partition overwrite: the rows of every other partition are
-        left as they are.  ``df`` must hold only rows of that partition.
+        Other partitions keep their files.  Each partition changes in one step, after all of the
+        new rows are written.
         """
         target = self.qualified(self.version(table))
-        view = f"_partition_rows_{run_id()}"
-        df.select(*[c for c in self.read(table).columns if c != column]).createOrReplaceTempView(view)
-        try:
-            literal = "NULL" if value is None else f"'{value}'"
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {target} PARTITION ({_quote(column)} = {literal}) "
-                f"SELECT * FROM {_quote(view)}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Location'").first()["data_type"]
+        folder = f"{location}/rewritten/{run_id()}"
+        rows = df.select(*[c for c in self.read(table).columns if c != column], column)
+        # A number for each value, as a partition without new rows needs an empty folder of its own.
+        numbers = [F.when(F.col(column).eqNullSafe(F.lit(value)), i) for i, value in enumerate(values)]
+        place = F.coalesce(*numbers, F.raise_error(F.lit(f"a row of another {column}")).cast("int"))
+        rows.withColumn("_place", place).drop(column).write.partitionBy("_place").parquet(folder)
+        for i, value in enumerate(values):
+            partition = f"PARTITION ({_quote(column)} = {'NULL' if value is None else repr(str(value))})"
+            where = f"LOCATION '{folder}/_place={i}'"
+            self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {partition} {where}")
+            self.spark.sql(f"ALTER TABLE {target} {partition} SET {where}")
         self.spark.catalog.refreshTable(target)
         return self.read(table)
 

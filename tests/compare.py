@@ -70,8 +70,9 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str) -> None:
 
 
 def stored_names(store) -> list[str]:
-    """The tables of a store, once it is sure that each has one version and nothing else is left."""
+    """The tables of a store, once it is sure that each has its current version, at most the one before, and nothing else is left."""
     names = {t.tableName for t in store.spark.sql(f"SHOW TABLES IN `{store.namespace}`").collect()}
     tables = sorted(name for name in names if VERSION not in name)
-    assert names == {*tables, *(store.version(name) for name in tables)}
+    assert all(store.version(name) in store.versions(name) and len(store.versions(name)) <= 2 for name in tables)
+    assert names == {*tables, *(version for name in tables for version in store.versions(name))}
     return tables

@@ -90,7 +90,7 @@ def test_ingest_loads_bronze_tables(spark, lines):
     summary = {r.table_name: (r.rows_loaded, r.rows_quarantined) for r in ingest.ingest(store, lines).collect()}
     assert summary == {"raw_funnel": (3, 4), "raw_metas": (2, 1)}
     funnel = store.read("raw_funnel")
-    assert funnel.columns == list(LEAD_FIELDS) + ["email_hash", "source_file"]
+    assert funnel.columns == list(LEAD_FIELDS) + ["email_hash", "source_file", "source_line"]
     l6 = funnel.where("id = 'L6'").collect()[0]
     assert l6.lead_created_date is None and l6.icp_score is None  # missing tokens are NULL in bronze
     assert l6.mql_created_date == " "

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from leadflow.sources.export import export_csv, read_export
-from leadflow.sources.files import SourceFileMissing, ingest_files, load_csv, read_csv
+from leadflow.sources.files import SourceFileMissing, ingest_files, load_csv, read_csv, read_lines
 from leadflow.sources.store import TableStore
 
 # A made-up landing file: quoted commas, doubled quotes, spaces, accents, tokens, a leading-zero id.
@@ -68,3 +68,25 @@ def test_read_csv_binds_columns_by_name(spark, landing_dir):
     assert set(rows) == {"007", "L2", "L3", "L9"}
     assert (rows["L9"].country, rows["L9"].campaign_last_touch, rows["L9"].converted_to_mql) == ("BR", "c9", None)
     assert rows["L9"].email_hash == "h9" and rows["007"].email_hash is None
+
+
+def test_lines_are_numbered_over_splits(spark, tmp_path):
+    # A made-up file that is read in many splits, and a short one.
+    text = [f"line {i} " + "x" * (i % 50) for i in range(1, 3001)]
+    (tmp_path / "long.csv").write_text("\n".join(text) + "\n", encoding="utf-8")
+    (tmp_path / "short.csv").write_text("a\r\n\r\nb", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = sorted(map(tuple, read_lines(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == [("long.csv", i + 1, line) for i, line in enumerate(text)] + [("short.csv", 1, "a"), ("short.csv", 2, ""), ("short.csv", 3, "b")]
+
+
+def test_lines_that_do_not_fit_the_header_are_kept_apart(spark, landing_dir):
+    with open(os.path.join(landing_dir, "leads.csv"), "a", encoding="utf-8") as f:
+        f.write('L4,c,BR,1,one too many\nL5,c\nL6,"open,BR,1\n')  # made up: broken lines
+    store = TableStore(spark, "files_rejected").ensure()
+    assert load_csv(store, landing_dir, "raw_leads") == 3
+    rejected = store.read("raw_leads_rejected_lines").orderBy("line_no").collect()
+    assert [(r.line_no, r.reason, r.field_count) for r in rejected] == [(5, "field_count", 5), (6, "field_count", 2), (7, "bad_quote", None)]
