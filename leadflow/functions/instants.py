@@ -22,6 +22,11 @@ def _char(t: Column, pos: int) -> Column:
     return F.substring(t, pos, 1)
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """A ``timestamp`` as its UTC wall-clock time (``timestamp_ntz``), whatever the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
+
+
 def utc_instant(text: Column | str, what: str = "timestamp") -> Column:
     """Parse instant text into its UTC wall-clock time (``timestamp_ntz``).
 
@@ -41,7 +46,7 @@ def utc_instant(text: Column | str, what: str = "timestamp") -> Column:
     instant = (F.when(date_and_time & (F.length(t) == 19), F.concat(t, F.lit("Z")))
                .when(date_and_time & ~F.substring(t, -2, 1).isin("+", "-") & ~t.endswith("."), F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))))
                .when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00Z")))).try_cast("timestamp")
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
+    utc = utc_wall_clock(instant)
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what} text: "), t))
     return F.when(t.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(utc, failure))
 

@@ -61,8 +61,8 @@ def type_lead_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) ->
     )
 
 
-def keep_latest(df: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
-    """Keep one whole record per key: the greatest by ``newest_by``, NULL lowest.
+def keep_latest(df: DataFrame, key: str | Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """Keep one whole record per key (one column or several): the greatest by ``newest_by``, NULL lowest.
 
     Remaining ties (exact copies, or records equal in every ordering column)
     are broken by the record's own values, so the choice is repeatable.  The
@@ -72,9 +72,10 @@ def keep_latest(df: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
     order = []
     for i, name in enumerate(newest_by):
         order += [F.col(name).isNotNull().alias(f"_has{i}"), F.col(name).alias(f"_by{i}")]
-    others = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
     best = F.max(F.struct(*order, F.struct(*others).alias("_row"))).alias("_best")
-    return df.groupBy(key).agg(best).select(key, "_best._row.*").select(*df.columns)
+    return df.groupBy(*keys).agg(best).select(*keys, "_best._row.*").select(*df.columns)
 
 
 def stage_order_ok(lead: Column | str, *stages: Column | str) -> Column:
@@ -100,6 +101,16 @@ def latest_lead_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS,
     return keep_latest(keyed, "id", order)
 
 
+def silver_values(zone: str = REPORT_ZONE) -> list[Column]:
+    """The silver columns but ``lead_id``, from a typed lead record."""
+    return [
+        to_local(LEAD_UTC, zone).alias("lead_created_at"),
+        to_local(MQL_UTC, zone).alias("mql_created_at"),
+        to_local(SAL_UTC, zone).alias("sal_created_at"),
+        *[F.col(c) for c in ("lead_created_month", *TEXT_DIMENSIONS, "converted_to_mql", "converted_to_sal")],
+    ]
+
+
 def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE, keep_utc: bool = False) -> DataFrame:
     """Apply the stage-order rule to newest records and project the silver columns.
 
@@ -109,13 +120,7 @@ def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE, keep_utc: boo
     extra = [LEAD_UTC, MQL_UTC, SAL_UTC] if keep_utc else []
     return valid.select(
         F.col("id").alias("lead_id"),
-        to_local(LEAD_UTC, zone).alias("lead_created_at"),
-        to_local(MQL_UTC, zone).alias("mql_created_at"),
-        to_local(SAL_UTC, zone).alias("sal_created_at"),
-        "lead_created_month",
-        *TEXT_DIMENSIONS,
-        "converted_to_mql",
-        "converted_to_sal",
+        *silver_values(zone),
         *extra,
     )
 

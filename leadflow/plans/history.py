@@ -4,6 +4,7 @@ rows, and keeping silver current by merging deliveries."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import history
 from leadflow.operators.cleaning import build_silver
 from leadflow.operators.metrics import daily_metrics
+from leadflow.operators.versions import lead_versions, month_close
 from leadflow.plans.silver import silver
 from leadflow.plans.sqltext import arrived_before_sql, clean_funnel_cte, with_ctes
 from leadflow.schema import SILVER_COLUMNS
@@ -22,6 +24,7 @@ DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 DEFAULT_LATER_CUTOFF = dt.datetime(2025, 2, 1)
 STATE_TABLE = "funnel_latest_records"
 SILVER_TABLE = "clean_funnel"
+HISTORY_TABLE = "lead_history"
 
 
 def clean_funnel_as_of(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -36,6 +39,18 @@ def silver_change_feed(spark: SparkSession, tables_dir: str, t1: dt.datetime = D
     return history.change_feed(clean_funnel_as_of(spark, tables_dir, t1), clean_funnel_as_of(spark, tables_dir, t2))
 
 
+def lead_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and return every version that a cleaned lead has had, with the time for which it was valid."""
+    configure(spark)
+    return session_store(spark).replace(lead_versions(bronze.raw_funnel(spark, tables_dir)), HISTORY_TABLE)
+
+
+def month_close_completeness(spark: SparkSession, tables_dir: str, wait_days: Sequence[int] = (0, 7, 30, 90)) -> DataFrame:
+    """How far each month's counts were from final some days after month end, to decide when to close a month."""
+    configure(spark)
+    return month_close(lead_versions(bronze.raw_funnel(spark, tables_dir)), wait_days)
+
+
 def gold_restatements(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Daily rows whose counts change once records arriving after the cutoff are taken in."""
     before = daily_metrics(clean_funnel_as_of(spark, tables_dir, cutoff))
