@@ -111,10 +111,11 @@ def silver_values(zone: str = REPORT_ZONE) -> list[Column]:
     ]
 
 
-def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE, keep_utc: bool = False) -> DataFrame:
+def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE, keep_utc: bool = False,
+                       more: Sequence[str] = ()) -> DataFrame:
     """Apply the stage-order rule to newest records and project the silver columns.
 
-    With ``keep_utc`` the UTC instants ride along, for measures of real elapsed time.
+    With ``keep_utc`` the UTC instants ride along, for measures of real elapsed time; so do the columns ``more``.
     """
     valid = latest.where(stage_order_ok(LEAD_UTC, MQL_UTC, SAL_UTC))
     extra = [LEAD_UTC, MQL_UTC, SAL_UTC] if keep_utc else []
@@ -122,6 +123,7 @@ def silver_from_latest(latest: DataFrame, zone: str = REPORT_ZONE, keep_utc: boo
         F.col("id").alias("lead_id"),
         *silver_values(zone),
         *extra,
+        *more,
     )
 
 

@@ -94,11 +94,15 @@ def merge_state(state: DataFrame, delivery: DataFrame,
     lead whose newest record breaks the stage order stays in the state (and
     out of silver), so an older record can never come back.
     """
-    incoming = latest_state(delivery, tiebreak).select(*state.columns)
+    return merge_newest(state, latest_state(delivery, tiebreak).select(*state.columns), tiebreak)
+
+
+def merge_newest(state: DataFrame, incoming: DataFrame, tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
+    """The newest record per id of two states."""
     order = [LEAD_UTC] + [c for c in tiebreak if c in state.columns]
     return keep_latest(state.unionByName(incoming), "id", order)
 
 
-def silver_of_state(state: DataFrame) -> DataFrame:
-    """The silver table of a newest-record state."""
-    return silver_from_latest(state).select(*SILVER_COLUMNS)
+def silver_of_state(state: DataFrame, *more: str) -> DataFrame:
+    """The silver table of a newest-record state, with ``more`` of the state's columns."""
+    return silver_from_latest(state, more=more).select(*SILVER_COLUMNS, *more)

@@ -16,7 +16,7 @@ from leadflow.operators.versions import lead_versions, month_close
 from leadflow.plans.silver import silver
 from leadflow.plans.sqltext import arrived_before_sql, clean_funnel_cte, with_ctes
 from leadflow.schema import SILVER_COLUMNS
-from leadflow.session import configure, run_id
+from leadflow.session import configure, run_id, stored_midway
 from leadflow.sources import bronze
 from leadflow.sources.store import TableStore, session_store
 
@@ -25,6 +25,7 @@ DEFAULT_LATER_CUTOFF = dt.datetime(2025, 2, 1)
 STATE_TABLE = "funnel_latest_records"
 SILVER_TABLE = "clean_funnel"
 HISTORY_TABLE = "lead_history"
+BUCKET, BUCKETS = "bucket", 16  # parts of the state and silver tables; the number stays for the tables' life
 
 
 def clean_funnel_as_of(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -58,23 +59,43 @@ def gold_restatements(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
     return history.restatements(before, after)
 
 
+def _bucketed(store: TableStore, table: str) -> bool:
+    return store.exists(table) and store.partition_columns(table) == [BUCKET]
+
+
 def apply_delivery(store: TableStore, delivery: DataFrame, state_table: str = STATE_TABLE) -> DataFrame:
     """Merge one delivery of raw records into the stored state and silver tables.
 
-    The state table keeps the newest record of every lead id, valid or not;
-    silver is rewritten from it, which inserts new leads, replaces changed
-    ones and removes leads whose newest record now breaks the stage order.
-    Each step reads stored tables, so lineage never grows across deliveries.
+    The state table keeps the newest record of every lead id, valid or not.
+    Silver follows from it: new leads are inserted, changed ones replaced, and
+    leads whose newest record now breaks the stage order removed.
+
+    Both tables are laid out in ``BUCKETS`` parts by a hash of the lead id.  A
+    delivery reads and rewrites only the parts that hold its leads; the others
+    keep their files.  Stopped between the two tables, it is merged again
+    without harm.
     """
-    if store.exists(state_table):
-        state = history.merge_state(store.read(state_table), delivery)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int")
+    incoming = stored_midway(history.latest_state(delivery).withColumn(BUCKET, bucket))
+    if not _bucketed(store, state_table):
+        if store.exists(state_table):
+            incoming = history.merge_newest(store.read(state_table).withColumn(BUCKET, bucket), incoming)
+        store.replace(incoming.repartition(BUCKET), state_table, [BUCKET])
+        touched = []
     else:
-        state = history.latest_state(delivery)
-    stored = store.replace(state, state_table)
-    return store.replace(history.silver_of_state(stored), SILVER_TABLE)
-
-
-def replay_deliveries(store: TableStore, raw: DataFrame, period: str = "year",
+        touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
+    if touched:
+        state = store.read(state_table)
+        merged = history.merge_newest(state.where(F.col(BUCKET).isin(touched)), incoming.select(*state.columns))
+        store.replace_partitions(merged.repartition(BUCKET), state_table, BUCKET, touched)
+    state = store.read(state_table)
+    if not _bucketed(store, SILVER_TABLE) or not touched:
+        return store.replace(history.silver_of_state(state, BUCKET), SILVER_TABLE, [BUCKET], show_partitions=False)
+    changed = history.silver_of_state(state.where(F.col(BUCKET).isin(touched)), BUCKET)
+    return store.replace_partitions(changed, SILVER_TABLE, BUCKET, touched)
+
+
+def replay_deliveries(store: TableStore, raw: DataFrame, period: str = "day",
                       state_table: str = STATE_TABLE) -> DataFrame:
     """Apply the raw records as deliveries grouped by UTC arrival date, in date order.
 
@@ -97,7 +118,7 @@ def funnel_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     configure(spark)
     store = session_store(spark)
     state_table = f"{STATE_TABLE}_{run_id()}"
-    result = replay_deliveries(store, bronze.raw_funnel(spark, tables_dir), state_table=state_table)
+    result = replay_deliveries(store, bronze.raw_funnel(spark, tables_dir), "month", state_table)
     store.drop(state_table)
     return result
 

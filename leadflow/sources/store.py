@@ -84,14 +84,17 @@ class TableStore:
             if name not in keep:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def _point(self, table: str, version: str) -> None:
+    def _point(self, table: str, version: str, columns: str = "*") -> None:
         """Let a stored table show a version: one change of one catalog entry."""
         # CREATE OR REPLACE VIEW drops the view before it makes the new one; ALTER VIEW doesn't.
         verb = "ALTER" if self.exists(table) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.qualified(table)} AS SELECT * FROM {self.qualified(version)}")
+        self.spark.sql(f"{verb} VIEW {self.qualified(table)} AS SELECT {columns} FROM {self.qualified(version)}")
 
-    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace ``table`` with the rows of ``df`` and return the stored table."""
+    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = (), show_partitions: bool = True) -> DataFrame:
+        """Replace ``table`` with the rows of ``df`` and return the stored table.
+
+        With ``show_partitions`` false the columns of ``partition_by`` only lay out the files; readers don't see them.
+        """
         self.ensure()
         version = f"{table}{VERSION}{run_id()}"
         rows = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
@@ -104,7 +107,8 @@ class TableStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
             raise
         previous = self.version(table) if self.exists(table) else None
-        self._point(table, version)
+        hidden = "" if show_partitions or not partition_by else f" EXCEPT ({', '.join(map(_quote, partition_by))})"
+        self._point(table, version, f"*{hidden}")
         self._drop_versions(table, version, previous)
         return self.read(table)
 

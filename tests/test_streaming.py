@@ -81,14 +81,16 @@ def test_counts_after_a_stop_and_replay(spark, monkeypatch, stopped_before):
 
     store = TableStore(spark, f"replay_{stopped_before}").ensure()
     jobs.apply_to_counts(store, batch(first))
-    replace = store.replace
 
-    def stopping(df, table, *args, **kwargs):
-        if table == stopped_before:
-            raise KeyboardInterrupt
-        return replace(df, table, *args, **kwargs)
+    def stopping(replace):
+        def run(df, table, *args, **kwargs):
+            if table == stopped_before:
+                raise KeyboardInterrupt
+            return replace(df, table, *args, **kwargs)
+        return run
 
-    monkeypatch.setattr(store, "replace", stopping)
+    monkeypatch.setattr(store, "replace", stopping(store.replace))
+    monkeypatch.setattr(store, "replace_partitions", stopping(store.replace_partitions))
     with pytest.raises(KeyboardInterrupt):
         jobs.apply_to_counts(store, batch(second))
     monkeypatch.undo()
