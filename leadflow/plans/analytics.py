@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from leadflow.operators import analytics
+
+from leadflow.operators import analytics, planning
 from leadflow.operators.cleaning import build_silver_with_utc, require_key, with_instants
 from leadflow.operators.goals import build_daily_goals
-from leadflow.plans.gold import gold
+from leadflow.plans.gold import goals, gold
+from leadflow.plans.history import clean_funnel_as_of
 from leadflow.plans.silver import silver
 from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, with_ctes
 from leadflow.session import configure
@@ -50,6 +54,22 @@ def approx_stage_latency_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return analytics.approx_latency_quantiles(_silver_utc(spark, tables_dir))
 
 
+def daily_goal_gap_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.8, min_days: int = 3) -> DataFrame:
+    """Accounts and ICP grades whose month-to-date results stay behind the goal for several days in a row."""
+    return planning.goal_gaps(silver(spark, tables_dir), goals(spark, tables_dir), threshold, min_days)
+
+
+def goals_lost_to_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads that miss their goal only because the account is spelled differently in the goal table."""
+    return planning.lost_to_spelling(silver(spark, tables_dir), goals(spark, tables_dir))
+
+
+def monthly_lead_forecast(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Each account's expected leads in the three months from ``start`` on, from what had arrived by then."""
+    known = clean_funnel_as_of(spark, tables_dir, dt.datetime.combine(start, dt.time()))
+    return planning.forecast_leads(known, start)
+
+
 COHORT_MONTHLY_CONVERSION_SQL = with_ctes(
     CLEAN_FUNNEL_CTE,
     select="SELECT CAST(date_trunc('month', CAST(lead_created_at AS DATE)) AS DATE) AS referencia_mes, lead_type, "

@@ -33,10 +33,18 @@ def csv_options(sep: str, reading: bool = False) -> dict[str, str]:
     return options
 
 
+def _lines(df: DataFrame, sep: str) -> DataFrame:
+    """One header line, then the rows as CSV lines in the order of their partitions."""
+    options = {k: v for k, v in csv_options(sep).items() if k not in ("header", "encoding")}
+    names = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"_{i} string" for i in range(len(df.columns)))).coalesce(1)
+    return names.select(F.to_csv(F.struct("*"), options).alias("value")).union(df.select(F.to_csv(F.struct("*"), options).alias("value")))
+
+
 def export_csv(df: DataFrame, path: str, sep: str = ",", newest_first_by: str | None = None,
                single_file: bool = False) -> None:
-    """Write ``df`` as CSV files under the new folder ``path``.
+    """Write ``df`` as CSV part files under the new folder ``path``; together, in order of their names, they are one file.
 
+    The first part begins with the only header line.
     With ``newest_first_by`` the rows are globally sorted by that column
     descending, NULLs last: Spark range-partitions on the column, so part
     files are in order and each is sorted.  ``single_file`` merges the parts
@@ -45,12 +53,18 @@ def export_csv(df: DataFrame, path: str, sep: str = ",", newest_first_by: str |
     out = df
     if newest_first_by:
         out = out.orderBy(F.col(newest_first_by).desc_nulls_last())
+    out = _lines(out, sep)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("errorifexists").options(**csv_options(sep)).csv(path)
+    out.write.mode("errorifexists").text(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read an export back with the given schema; malformed rows fail the read."""
-    return (spark.read.options(**csv_options(sep, reading=True)).option("multiLine", "true").option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+    fields = spark.createDataFrame([], schema).schema.fields
+    texts = (spark.read.options(**csv_options(sep, reading=True)).option("header", "false").option("multiLine", "true")
+             .option("mode", "FAILFAST").schema(", ".join(f"`{f.name}` string" for f in fields)).csv(path))
+    # Only one of the files has the header line, so it is left out as a row.
+    header = F.struct(*[F.lit(f.name) for f in fields])
+    rows = texts.where(~F.struct(*texts.columns).eqNullSafe(header))
+    return rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields])
