@@ -60,6 +60,16 @@ def fit(silver: DataFrame, label: str, cutoff: dt.datetime = DEFAULT_CUTOFF) ->
     return pipeline().fit(train)
 
 
+def score_all(models: dict[str, PipelineModel], silver: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """lead_id and, under the name of each model, its probability, for leads created on or after the cutoff."""
+    _, rows = split_at(features(silver, "converted_to_mql"), cutoff)
+    inputs = rows.columns
+    for i, (name, model) in enumerate(models.items()):
+        done = list(models)[:i]
+        rows = model.transform(rows).select(*inputs, *done, vector_to_array("probability")[1].alias(name))
+    return rows.select("lead_id", *models)
+
+
 def score(model: PipelineModel, silver: DataFrame, label: str, output: str,
           cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """lead_id and the probability of the positive class for leads created on or after the cutoff."""

@@ -12,7 +12,7 @@ Two jobs must not replace the same table at once: the ``lock`` module keeps them
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +112,18 @@ class TableStore:
         self._drop_versions(table, version, previous)
         return self.read(table)
 
+    def keep_rows(self, table: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Remove rows from a stored table for good: ``keep`` gives those that stay, and no older version is left.
+
+        The table's layout stays as it is.
+        """
+        version = self.spark.table(self.qualified(self.version(table)))
+        partitions = self.partition_columns(table)
+        hidden = [c for c in partitions if c not in self.read(table).columns]
+        self.replace(keep(version), table, partitions, show_partitions=not hidden)
+        self.drop_previous(table)
+        return self.read(table)
+
     def replace_partitions(self, df: DataFrame, table: str, column: str, values: Sequence) -> DataFrame:
         """Replace the rows of the partitions ``values`` of ``column`` by those of ``df``, which has rows of no others.
 
