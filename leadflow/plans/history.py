@@ -95,30 +95,31 @@ def apply_delivery(store: TableStore, delivery: DataFrame, state_table: str = ST
     return store.replace_partitions(changed, SILVER_TABLE, BUCKET, touched)
 
 
-def replay_deliveries(store: TableStore, raw: DataFrame, period: str = "day",
+def replay_deliveries(store: TableStore, raw: DataFrame, last_days: int | None = None,
                       state_table: str = STATE_TABLE) -> DataFrame:
     """Apply the raw records as deliveries grouped by UTC arrival date, in date order.
 
-    Merging is order-insensitive and idempotent, so the days of one ``period``
-    ('day', 'month' or 'year') are merged together, with the same result as one
-    merge per day.  Only the distinct periods reach the driver.
+    With ``last_days`` only so many dates are merged one by one; all before them are loaded
+    together first.  Merging never depends on how records are dealt to deliveries, so the
+    tables end the same.  Only the distinct dates reach the driver.
     """
-    day = history.utc_date("received_at")
-    unit = {"day": day, "month": F.trunc(day, "month"), "year": F.trunc(day, "year")}[period]
-    keyed = raw.withColumn("_period", unit)
-    periods = [r["_period"] for r in keyed.select("_period").distinct().orderBy("_period").collect()]
-    out = None
-    for p in periods:
-        out = apply_delivery(store, keyed.where(F.col("_period") == F.lit(p)).drop("_period"), state_table)
-    return out if out is not None else store.read(SILVER_TABLE)
-
-
-def funnel_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep silver current by merging deliveries in arrival order; returns the final silver table."""
+    keyed = stored_midway(raw.withColumn("_day", history.utc_date("received_at")))
+    days = [r["_day"] for r in keyed.select("_day").distinct().orderBy("_day").collect()]
+    single = days if last_days is None else days[max(len(days) - last_days, 0):]
+    deliveries = [F.col("_day") == F.lit(day) for day in single]
+    if len(single) < len(days):
+        deliveries.insert(0, F.col("_day") < F.lit(single[0]) if single else F.lit(True))
+    for delivery in deliveries or [F.lit(True)]:
+        apply_delivery(store, keyed.where(delivery).drop("_day"), state_table)
+    return store.read(SILVER_TABLE)
+
+
+def funnel_incremental_upsert(spark: SparkSession, tables_dir: str, last_days: int = 10) -> DataFrame:
+    """Load the history of lead records, then merge the last days' deliveries one by one; returns the final silver table."""
     configure(spark)
     store = session_store(spark)
     state_table = f"{STATE_TABLE}_{run_id()}"
-    result = replay_deliveries(store, bronze.raw_funnel(spark, tables_dir), "month", state_table)
+    result = replay_deliveries(store, bronze.raw_funnel(spark, tables_dir), last_days, state_table)
     store.drop(state_table)
     return result
 

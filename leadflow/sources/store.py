@@ -138,11 +138,11 @@ class TableStore:
         numbers = [F.when(F.col(column).eqNullSafe(F.lit(value)), i) for i, value in enumerate(values)]
         place = F.coalesce(*numbers, F.raise_error(F.lit(f"a row of another {column}")).cast("int"))
         rows.withColumn("_place", place).drop(column).write.partitionBy("_place").parquet(folder)
-        for i, value in enumerate(values):
-            partition = f"PARTITION ({_quote(column)} = {'NULL' if value is None else repr(str(value))})"
-            where = f"LOCATION '{folder}/_place={i}'"
-            self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {partition} {where}")
-            self.spark.sql(f"ALTER TABLE {target} {partition} SET {where}")
+        partitions = [f"PARTITION ({_quote(column)} = {'NULL' if value is None else repr(str(value))})" for value in values]
+        places = [f"LOCATION '{folder}/_place={i}'" for i in range(len(values))]
+        self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(f'{a} {b}' for a, b in zip(partitions, places))}")
+        for partition, place in zip(partitions, places):
+            self.spark.sql(f"ALTER TABLE {target} {partition} SET {place}")
         self.spark.catalog.refreshTable(target)
         return self.read(table)
 
