@@ -67,8 +67,9 @@ class TableStore:
         return [r["tableName"] for r in found.collect()]
 
     def partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{self.namespace}.{self.version(table)}")
-        return [c.name for c in cols if c.isPartition]
+        names = [r["col_name"] for r in self.spark.sql(f"DESCRIBE TABLE {self.qualified(self.version(table))}").collect()]
+        # The partition columns come again after a title and a header line.
+        return names[names.index("# Partition Information") + 2:] if "# Partition Information" in names else []
 
     def drop(self, table: str) -> None:
         """Drop a stored table with all its versions."""
