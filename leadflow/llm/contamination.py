@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.frames import text_slices
 
-CHANGED_WORDS = 2
+CHANGED_WORDS = 3
 ITEMS_AT_ONCE = 20_000  # items of one search; more are sought in further passes over the documents
 
 _SIGNS = bytes(x for x in range(128) if not chr(x).isalnum())

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.components import components
-from leadflow.llm.frames import cut, key_runs, text_bytes, text_slices
+from leadflow.llm.frames import cut, key_runs, small_side, text_bytes, text_slices
 from leadflow.llm.words import hash_runs, hash_words, mix
 
 BANDS, ROWS = 32, 4
@@ -39,6 +39,7 @@ _FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint
 _SHIFTS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 _BAND_FACTORS = _random.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
 _BAND_SHIFTS = _random.integers(0, 1 << 63, BANDS, dtype=np.uint64)
+LEAST_PERCENT = 55  # less similar pairs too often share no band
 _BLOCK = 4096  # shingles hashed at once
 OUTLIERS, COMPARED = 1024, 8192  # documents of a group that one step holds, and that it compares them with
 
@@ -117,6 +118,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
 
     Documents are linked when their sets share at least ``percent`` hundredths of their union.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"the bands find pairs from a similarity of {LEAST_PERCENT}% on")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = cut(texts.mapInArrow(_signatures(words_per_shingle), SIGNATURES))
     digest = ["n_shingles", "digest_a", "digest_b"]
@@ -217,6 +220,14 @@ def _links_of_outliers(stars: DataFrame, found: DataFrame, texts: DataFrame, wor
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` but for near copies of a document with a smaller id."""
+    """The rows of ``docs`` but for near copies of a document with a smaller id.
+
+    Of rows that repeat an id with its text one stays, and of those without an id one for each text.
+    """
     judged = near_duplicates(docs, words_per_shingle, percent)
-    return docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Only repeated rows are gathered to drop all but one; the others stay where they are.
+    key = F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.md5(F.coalesce("text", F.lit(""))))
+    again = small_side(cut(docs.groupBy(key.alias("again")).count().where("count > 1").select("again")))
+    single = kept.join(again, key == F.col("again"), "left_anti")
+    return single.union(kept.join(again, key == F.col("again")).dropDuplicates(["again"]).select(docs.columns))

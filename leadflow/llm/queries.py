@@ -92,7 +92,7 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of ``benchmark`` that one of ``documents`` holds, with up to 5% of its characters or two of its words changed."""
+    """Every passage of ``benchmark`` that one of ``documents`` holds, with up to 5% of its characters or three of its words changed."""
     return find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
@@ -104,7 +104,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources of ``documents`` as evenly as no more than two passes over any of them allow."""
-    return mix_sources(_table(spark, folder, "documents"), max_repeats=2.0).select("doc_id", "source", "pass", "block")
+    return mix_sources(_table(spark, folder, "documents"), max_repeats=2.0).select("doc_id", "source", "pass", "block", "place")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,7 @@ def test_near_duplicates_of_odd_rows(spark):
     found = sorted(map(tuple, near_duplicates(docs, words_per_shingle=2).collect()), key=str)
     assert found == sorted([(None, 2, None, True), (5, 2, 5, True), (5, 2, 5, True), (9, 2, 5, False)], key=str)
     kept = without_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["5", "5", "None"]
+    assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["5", "None"]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 

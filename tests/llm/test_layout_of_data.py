@@ -40,7 +40,7 @@ def test_mixture_uses_every_document_and_keeps_the_repeat_limit(docs):
     times = Counter((r.doc_id, r.source) for r in mixed.collect())
     assert len(times) == 1000 and max(times.values()) <= 2
     assert {n for (_, source), n in times.items() if source == "big"} == {1}
-    assert mixed.columns == ["doc_id", "text", "source", "pass", "block"] and mix_sources(docs.limit(0)).count() == 0
+    assert mixed.columns == ["doc_id", "text", "source", "pass", "block", "place"] and mix_sources(docs.limit(0)).count() == 0
 
 
 def test_mixture_meets_a_budget(docs):
@@ -48,6 +48,27 @@ def test_mixture_meets_a_budget(docs):
     assert 8800 <= sum(tokens.values()) <= 9000 and max(tokens.values()) - min(tokens.values()) < 100
 
 
+def test_blocks_hold_every_source_in_order(docs):
+    tokens = lambda r: len((r.text or "").split()) + 1
+    mixed = mix_sources(docs, max_repeats=3.0, block_tokens=1200).collect()
+    blocks = max(r.block for r in mixed) + 1
+    assert blocks >= 10 and all(0 <= r.place <= 1 for r in mixed)
+    sources = {r.source for r in mixed}
+    for source in sources:
+        stream = sorted((r for r in mixed if r.source == source), key=lambda r: (r.block, r.place))
+        part = sum(map(tokens, stream)) / blocks
+        sums = Counter()
+        for r in stream:
+            sums[r.block] += tokens(r)
+        assert len(sums) == blocks and all(abs(n - part) <= 100 for n in sums.values())
+        passes = [r["pass"] for r in stream]
+        assert passes == sorted(passes)
+        # Every pass is a permutation of its own, and only the last may be cut short.
+        orders = [[r.doc_id for r in stream if r["pass"] == p] for p in sorted(set(passes))]
+        assert all(len(set(order)) == len(order) for order in orders) and all(sorted(order) == sorted(orders[0]) for order in orders[:-1])
+        assert len(orders) == 1 or orders[0][:20] != orders[1][:20]
+
+
 def test_shards_fit_and_split_only_where_needed(spark, docs):
     rows = docs.union(spark.createDataFrame([(None, None, None, "x"), (5000, "y" * 20000, "long", "x"), (1, "w ", "big", "x")], docs.schema))
     found = assign_shards(rows, max_bytes=5000).select("shard", F.coalesce(F.length("text"), F.lit(0)).alias("size")).collect()

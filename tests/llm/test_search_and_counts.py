@@ -65,13 +65,13 @@ def test_passages_are_found_with_other_words(spark):
         1: item.replace("wizards", "accountants"), 2: item.replace("quick", "extraordinarily").replace("potion", "marmalade"),
         3: item.replace("fox", "fox suddenly").replace("strange ", ""), 4: item.replace("the quick", "some unbelievably"),
         5: item.replace("quick", "sleepy").replace("wizards", "accountants").replace("potion", "marmalade"),
-        6: item.replace("brown fox", "small hungry elephant"), 7: "seven wizards quietly mix a very strange green potion",
+        6: item.replace("brown fox", "small hungry elephant"), 8: item.replace("quick", "sleepy").replace("dog", "cat").replace("wizards", "accountants").replace("potion", "marmalade"), 7: "seven wizards quietly mix a very strange green potion",
     }
     docs = spark.createDataFrame([(i, f"Before {text}, after.") for i, text in texts.items()], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     found = {r.doc_id: r.edits for r in find_passages(docs, benchmark).collect()}
-    assert set(found) == {1, 2, 3, 4} and found[1] == edit_distance(item, texts[1]) > 0.05 * len(item)
-    assert {r.doc_id for r in without_passages(docs, benchmark).collect()} == {5, 6, 7}
+    assert set(found) == {1, 2, 3, 4, 5, 6} and found[1] == edit_distance(item, texts[1]) > 0.05 * len(item)
+    assert {r.doc_id for r in without_passages(docs, benchmark).collect()} == {7, 8}
 
 
 def test_word_edits_match_the_table_method():
