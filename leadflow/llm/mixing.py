@@ -63,7 +63,7 @@ def _passes(rows: DataFrame, doc_id: str) -> DataFrame:
 def _stretches(sizes: DataFrame, plan: DataFrame, blocks: int) -> DataFrame:
     """What each block takes of each source's passes: the hashes from ``first`` to ``last``.
 
-    ``low`` and ``high`` tell where in the block they stand, as parts of 1.
+    ``low`` and ``high`` tell where in the block the first and the last of them begin, as parts of 1.
     """
     cell = ["plan_source", "pass", "cell"]
     placed = _passes(sizes.join(plan, sizes.source.eqNullSafe(plan.plan_source)), "doc_id")
@@ -77,11 +77,11 @@ def _stretches(sizes: DataFrame, plan: DataFrame, blocks: int) -> DataFrame:
     end = (F.col("pass") - 1) * F.col("all") + F.col("before") + F.sum("tokens").over(Window.partitionBy(*cell).orderBy("hash"))
     placed = placed.withColumn("end", end).where(F.col("end") <= F.col("budget") * (1 + SLACK) + 0.5)
     part = F.col("budget") / blocks
-    placed = placed.withColumns({"begin": (F.col("end") - F.col("tokens")) / part, "end": F.col("end") / part})
+    placed = placed.withColumn("begin", (F.col("end") - F.col("tokens")) / part)
     placed = placed.withColumn("block", F.least(F.floor("begin"), F.lit(blocks - 1)))
     taken = placed.groupBy("plan_source", "pass", "block").agg(*[f(c).alias(name) for f, c, name in (
-        (F.min, "hash", "first"), (F.max, "hash", "last"), (F.min, "begin", "low"), (F.max, "end", "high"))])
-    return taken.withColumns({"low": F.col("low") - F.col("block"), "high": F.least(F.col("high") - F.col("block"), F.lit(1.0))})
+        (F.min, "hash", "first"), (F.max, "hash", "last"), (F.min, "begin", "low"), (F.max, "begin", "high"))])
+    return taken.withColumns({name: F.col(name) - F.col("block") for name in ("low", "high")})
 
 
 def mix_sources(
