@@ -83,15 +83,20 @@ def _windows(window: int):
             sums, powers = prefix_sums(words.hashes)
             spans = batch.column("blocks")
             text = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy(zero_copy_only=False))
-            begin, count = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in spans.flatten().flatten())
+            begin, count, anchor = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in spans.flatten().flatten())
             first = np.repeat(np.cumsum(count) - count, count)
             place = np.arange(count.sum()) - first + np.repeat(begin, count)
             text = np.repeat(text, count)
             at = place + words.first[text]
             hashes = hash_spans(sums, powers, at, at + window)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                ["doc_id", "begin", "content"],
+                [
+                    batch.column("doc_id").take(pa.array(text)),
+                    pa.array(place.astype(np.int32)),
+                    pa.array(np.repeat(anchor, count).astype(np.int32)),
+                    pa.array(hashes.view(np.int64)),
+                ],
+                ["doc_id", "begin", "anchor", "content"],
             )
 
     return run
@@ -131,19 +136,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     schema = "doc_id long, begin int, windows int, anchor long, content long"
     blocks = known.mapInArrow(_blocks(window), schema)
 
-    anchors = blocks.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("content") < F.max("content")).alias("varied")
-    )
-    blocks = cut(blocks.join(anchors.where("first < last").select("anchor", "varied"), "anchor"))
-    holders = blocks.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"))
-    blocks = blocks.join(holders, ["anchor", "content"])
+    # Shared anchors and blocks are stored before the joins, which lets adaptive execution split one that very many documents hold.
+    held = [F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")]
+    anchors = blocks.groupBy("anchor").agg(*held, (F.min("content") < F.max("content")).alias("varied"))
+    anchors = cut(anchors.where("holder < last").select("anchor", "varied"))
+    # Where all blocks of an anchor are equal, their content is left out as 0: the anchor alone tells them.
+    blocks = blocks.join(anchors, "anchor").withColumn("content", F.when(F.col("varied"), F.col("content")).otherwise(0))
+    blocks = cut(blocks.drop("varied"))
+    holders = cut(blocks.groupBy("anchor", "content").agg(*held).where("holder < last").drop("last"))
+    blocks = blocks.join(holders, ["anchor", "content"], "left")
     copied = blocks.where("doc_id > holder").select("doc_id", "begin", (F.col("windows") + window - 1).alias("words"))
 
     # The texts are shuffled once: this join and the last one below read the same exchange.
-    partial = blocks.where("doc_id = holder and varied").groupBy("doc_id").agg(F.collect_list(F.struct("begin", "windows")).alias("blocks"))
-    windows = known.join(partial, "doc_id").mapInArrow(_windows(window), "doc_id long, begin int, content long")
-    first = windows.groupBy("content").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
-    single = windows.join(first, "content").where("doc_id > holder").select("doc_id", "begin", F.lit(window).alias("words"))
+    partial = blocks.where("content <> 0 and doc_id = coalesce(holder, doc_id)").withColumn("anchor", F.shiftright("anchor", 32).cast("int"))
+    partial = partial.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "windows", "anchor")).alias("blocks"))
+    windows = known.join(partial, "doc_id").mapInArrow(_windows(window), "doc_id long, begin int, anchor int, content long")
+    first = windows.groupBy("anchor", "content").agg(*held).where("holder < last")
+    single = windows.join(first, ["anchor", "content"]).where("doc_id > holder").select("doc_id", "begin", F.lit(window).alias("words"))
 
     spans = copied.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "words")).alias("spans"))
     unknown = texts.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
