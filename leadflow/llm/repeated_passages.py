@@ -155,6 +155,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     single = windows.join(first, ["anchor", "content"]).where("doc_id > holder").select("doc_id", "begin", F.lit(window).alias("words"))
 
     spans = copied.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "words")).alias("spans"))
+    result = "doc_id long, n_words long, n_removed long, kept_text string"
     unknown = texts.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    judged = known.join(spans, "doc_id", "left").union(unknown)
-    return judged.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept_text string")
+    # The two parts are put together last: a union before would keep the join from reading the exchange above.
+    return known.join(spans, "doc_id", "left").mapInArrow(_without, result).union(unknown.mapInArrow(_without, result))
