@@ -1,11 +1,12 @@
 """Overlapping refreshes are serialised by the refresh lock."""
 
 import threading
+import time
 
 import pytest
 
 from leadflow.plans.gold import REFRESH_LOCK, refresh_exclusive
-from leadflow.sources.lock import LockTimeout, exclusive, try_acquire
+from leadflow.sources.lock import LockLost, LockTimeout, exclusive, release, try_acquire
 from leadflow.sources.store import TableStore
 from tests.compare import normalized, stored_names
 from tests.fixtures import FUNNEL_CSV, expected_gold, raw_funnel_df, raw_metas_df
@@ -21,6 +22,46 @@ def test_lock_is_exclusive(spark):
     assert try_acquire(store, "l", "next")
 
 
+def test_lock_of_a_crashed_run_is_taken_over_by_one_run_at_a_time(spark):
+    store = TableStore(spark, "lock_crashed").ensure()
+    assert try_acquire(store, "l", "crashed")  # never renewed nor released
+    inside, most, errors = [], [], []
+
+    def run():
+        try:
+            with exclusive(store, "l", wait_seconds=60, poll_seconds=0.1, lease_seconds=4) as owner:
+                inside.append(owner)
+                most.append(len(inside))
+                time.sleep(0.5)
+                inside.remove(owner)
+        except Exception as err:
+            errors.append(err)
+
+    threads = [threading.Thread(target=run) for _ in range(3)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    assert not errors
+    assert most == [1, 1, 1]
+    assert stored_names(store) == []
+
+
+def test_lock_of_a_long_run_is_renewed(spark):
+    store = TableStore(spark, "lock_renewed").ensure()
+    with exclusive(store, "l", lease_seconds=4):
+        with pytest.raises(LockTimeout):
+            with exclusive(store, "l", wait_seconds=7, poll_seconds=0.2, lease_seconds=4):
+                pass
+
+
+def test_run_learns_that_it_lost_its_lock(spark):
+    store = TableStore(spark, "lock_lost").ensure()
+    with pytest.raises(LockLost):
+        with exclusive(store, "l") as owner:
+            assert release(store, "l", owner)
+
+
 def test_two_overlapping_refreshes_end_consistent(spark):
     store = TableStore(spark, "lock_refresh").ensure()
     raw, goals = raw_funnel_df(spark, FUNNEL_CSV), raw_metas_df(spark)
