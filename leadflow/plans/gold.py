@@ -17,6 +17,7 @@ from leadflow.plans.sqltext import CLEAN_FUNNEL_CTE, nz, with_ctes
 from leadflow.schema import DAILY_METRIC_COLUMNS, GOLD_KEY
 from leadflow.session import configure
 from leadflow.sources import bronze
+from leadflow.sources.lock import exclusive
 from leadflow.sources.store import TableStore, session_store
 
 
@@ -126,8 +127,6 @@ def refresh_exclusive(store: TableStore, raw_funnel: DataFrame, raw_metas: DataF
     for it to finish and then runs whole, so silver and gold always come from
     one run and never from two interleaved ones.
     """
-    from leadflow.sources.lock import exclusive
-
     with exclusive(store, REFRESH_LOCK, wait_seconds):
         gold_rows = refresh(store, raw_funnel, raw_metas)
     return gold_rows
@@ -141,9 +140,9 @@ def overlapping_refresh_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_refresh_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily entry point from the bronze tables: silver, contract, then gold."""
+    """Daily entry point from the bronze tables: silver, contract, then gold, under the refresh lock."""
     configure(spark)
-    return refresh(session_store(spark), bronze.raw_funnel(spark, tables_dir), bronze.raw_metas(spark, tables_dir))
+    return refresh_exclusive(session_store(spark), bronze.raw_funnel(spark, tables_dir), bronze.raw_metas(spark, tables_dir))
 
 
 def contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from leadflow.operators.goals import build_daily_goals
 from leadflow.operators.metrics import delivery_metrics
 from leadflow.operators.ranking import stage_counts, top_k
 from leadflow.plans.delivery import GOLD_TABLE
-from leadflow.plans.gold import funnel_refresh_gated
+from leadflow.plans.gold import REFRESH_LOCK, funnel_refresh_gated
 from leadflow.plans.history import HISTORY_TABLE, SILVER_TABLE, STATE_TABLE
 from leadflow.plans.ingest import QUARANTINE_TABLE
 from leadflow.plans.models import load_model, mql_propensity_model, sal_propensity_model
@@ -22,6 +22,7 @@ from leadflow.schema import GOLD_COLUMNS
 from leadflow.session import configure, stored_midway
 from leadflow.sources.export import export_csv
 from leadflow.sources.files import REJECTED
+from leadflow.sources.lock import exclusive
 from leadflow.sources.store import TableStore, session_store
 
 # Stored tables with a row for a lead or one of its records, and the column with its id.
@@ -73,7 +74,13 @@ def erase_leads(store: TableStore, requests: DataFrame) -> DataFrame:
     an id.  Older versions of the tables are dropped, so that no stored file holds an erased lead.  Delivery counts
     follow from the remaining leads and the stored goals (``raw_metas``).  Returns ``table_name``, ``rows_before`` and
     ``rows_after`` of the raw, silver and delivery tables.  Stopped halfway, it can be run again.
+    No refresh runs meanwhile, as it could bring erased leads back.
     """
+    with exclusive(store, REFRESH_LOCK):
+        return _erase(store, requests)
+
+
+def _erase(store: TableStore, requests: DataFrame) -> DataFrame:
     ids = stored_midway(requests.where("id is not null").select(F.col("id").alias("_erased")).distinct())
     report = ("raw_funnel", SILVER_TABLE, GOLD_TABLE)
     before = {table: store.read(table).count() for table in report}
