@@ -82,6 +82,25 @@ def test_ids_and_texts_are_those_of_the_library():
     assert [decoder.decode(np.array(run, np.int64)) for run in runs] == [library.decode(run) for run in runs]
 
 
+def test_new_words_go_to_the_library_many_at_a_time():
+    with open(MODEL, "rb") as file:
+        encoder = ChunkEncoder(file.read())
+    library, given = encoder.processor, []
+
+    class Counting:
+        def encode(self, texts, **options):
+            given.extend(texts)
+            return library.encode(texts, **options)
+
+    encoder.processor = Counting()
+    texts = [" ".join(f"word{i}x{j}" for j in range(100)) for i in range(32)]
+    ids, ends = encoder.encode(texts)
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == library.encode(texts)
+    assert len(given) == 100
+    encoder.encode(texts)
+    assert len(given) == 100
+
+
 def test_documents_survive_encoding_and_decoding(spark):
     texts = [None, "", *odd_texts(50), "one long text " * 400_000, "x" * 300_000]
     docs = spark.createDataFrame([(i, text, "?") for i, text in enumerate(texts)], "doc_id int, text string, ids string")
