@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.calendar import local_day, month_start
@@ -108,15 +108,23 @@ def repeated_ids(keyed_raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -
     return agg.where(F.col("records") > 1)
 
 
+def _digest(*columns: str) -> Column:
+    """A short stand-in for the values of several columns, to compare them without moving them."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])).cast("binary")))
+
+
 def latest_ties(keyed_raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Ids whose newest non-NULL lead instant is carried by records differing in a lead field."""
-    cols = list(keyed_raw.columns)
+    """Ids whose newest non-NULL lead instant is carried by records differing in a lead field.
+
+    Records are compared by digests, so that only these, the id and the times are shuffled.
+    """
+    others = ["id", *[c for c in keyed_raw.columns if c not in LEAD_FIELDS and c != "received_at"]]
     typed = with_instants(keyed_raw, tokens).where(F.col(LEAD_UTC).isNotNull())
-    per_instant = typed.groupBy("id", LEAD_UTC).agg(
-        F.count_distinct(F.struct(*LEAD_FIELDS)).alias("_fields"),
-        F.count_distinct(F.struct(*cols)).alias("_records"),
-        F.max("received_at").alias("_kept_at"),
-    )
+    short = typed.select("id", LEAD_UTC, "received_at", _digest(*LEAD_FIELDS).alias("_fields"), _digest(*others).alias("_others"))
+    records = short.distinct()
+    per_fields = records.groupBy("id", LEAD_UTC, "_fields").agg(F.count(F.lit(1)).alias("_records"), F.max("received_at").alias("_kept_at"))
+    per_instant = per_fields.groupBy("id", LEAD_UTC).agg(
+        F.count(F.lit(1)).alias("_fields"), F.sum("_records").alias("_records"), F.max("_kept_at").alias("_kept_at"))
     newest = per_instant.groupBy("id").agg(F.max(F.struct(LEAD_UTC, "_fields", "_records", "_kept_at")).alias("_t"))
     return newest.where(F.col("_t._fields") > 1).select(
         "id", F.col("_t._records").alias("tied_records"), F.col("_t._kept_at").alias("kept_received_at"))
