@@ -73,10 +73,10 @@ def rejected_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) ->
     key_ok = nullify_missing("id", tokens).isNotNull()
     missing = raw.where(~key_ok).withColumn("reason", F.lit("missing_id"))
 
-    keyed = with_instants(raw.where(key_ok), tokens)
-    copies = keyed.groupBy(*cols, LEAD_UTC, MQL_UTC, SAL_UTC).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = raw.where(key_ok)
+    copies = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     order = [LEAD_UTC] + [c for c in ("received_at", "source_file") if c in cols]
-    best = keep_latest(copies.drop("_n"), "id", order)
+    best = keep_latest(with_instants(keyed, tokens), "id", order)
     decision = best.select(
         F.col("id").alias("_id"),
         F.struct(*[F.col(c) for c in cols if c != "id"]).alias("_kept"),
