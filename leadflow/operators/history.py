@@ -99,8 +99,16 @@ def merge_state(state: DataFrame, delivery: DataFrame,
 
 def merge_newest(state: DataFrame, incoming: DataFrame, tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """The newest record per id of two states."""
-    order = [LEAD_UTC] + [c for c in tiebreak if c in state.columns]
-    return keep_latest(state.unionByName(incoming), "id", order)
+    return newest_records(state.unionByName(incoming), tiebreak)
+
+
+def newest_records(records: DataFrame, tiebreak: Sequence[str] = TIE_BREAKERS, within: Sequence[str] = ()) -> DataFrame:
+    """The newest of the typed records of each id.
+
+    ``within`` names columns that follow from the id.  Records already dealt to tasks by them are not dealt again.
+    """
+    order = [LEAD_UTC] + [c for c in tiebreak if c in records.columns]
+    return keep_latest(records, (*within, "id"), order)
 
 
 def silver_of_state(state: DataFrame, *more: str) -> DataFrame:
