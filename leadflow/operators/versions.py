@@ -6,7 +6,8 @@ record breaks the stage order.  A version lasts until the row changes.
 
 Everything that a record needs from its neighbours is found in two steps: among the arrivals of
 the same lead and day, and among the lead's days.  So a lead with a large share of all records
-is worked on by as many tasks as it has days.
+is worked on by as many tasks as it has days.  These steps compare digests of the rows; the rows
+themselves are joined to the versions found.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from leadflow.operators.cleaning import LEAD_UTC, MQL_UTC, SAL_UTC, keep_latest,
 from leadflow.schema import REPORT_ZONE, SILVER_COLUMNS, TIE_BREAKERS
 from leadflow.session import stored_midway
 
+COUNTED = ("lead_created_at", "converted_to_mql", "converted_to_sal")  # the columns that ``month_close`` reads
 ORDER = {False: F.asc, True: F.desc}
 
 
@@ -44,26 +46,33 @@ def _counting(rows: DataFrame) -> DataFrame:
     return newest.where("(_inside is null or age >= _inside) and (_outside is null or age >= _outside)").drop("_inside", "_outside")
 
 
-def lead_versions(raw: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """The silver columns with ``valid_from`` and ``valid_to`` (NULL: still valid), one row per version.
+def _digest(columns: Sequence[Column]) -> Column:
+    """A digest of a row's values, NULL unlike any text."""
+    return F.unhex(F.md5(F.to_json(F.array(*[c.cast("string") for c in columns]))))
+
+
+def lead_versions(raw: DataFrame, zone: str = REPORT_ZONE, columns: Sequence[str] = SILVER_COLUMNS[1:]) -> DataFrame:
+    """``lead_id`` and the silver ``columns`` with ``valid_from`` and ``valid_to`` (NULL: still valid), one row per version.
 
     The rows with ``valid_from`` before an instant and ``valid_to`` not before it are silver as it was
-    built from the records that had arrived before that instant.
+    built from the records that had arrived before that instant.  Only changes of ``columns`` start a version.
     """
     typed = type_lead_records(raw).where("id is not null and received_at is not null")
     ties = [LEAD_UTC, *[c for c in TIE_BREAKERS if c in typed.columns and c != "received_at"]]
-    arrivals = keep_latest(typed, ("id", "received_at"), ties).select(
+    lead = [value for name, value in zip(SILVER_COLUMNS[1:], silver_values(zone)) if name in columns]
+    arrivals = stored_midway(keep_latest(typed, ("id", "received_at"), ties).select(
         "id",
         "received_at",
         F.to_date(utc_wall_clock("received_at")).alias("day"),
         F.struct(F.col(LEAD_UTC).isNotNull().alias("known"), F.col(LEAD_UTC).alias("at")).alias("age"),
-        F.struct(F.when(stage_order_ok(LEAD_UTC, MQL_UTC, SAL_UTC), F.struct(*silver_values(zone))).alias("lead")).alias("state"),
-    )
-    newest = stored_midway(_counting(stored_midway(arrivals)).drop("age"))
-    changes = stored_midway(_beside(newest, "state", "old").where("not state.lead <=> old.lead"))
-    versions = _beside(changes.drop("old"), "received_at", "valid_to", later=True).where("state.lead is not null")
-    return versions.select(F.col("id").alias("lead_id"), "state.lead.*", F.col("received_at").alias("valid_from"), "valid_to").select(
-        *SILVER_COLUMNS, "valid_from", "valid_to")
+        F.when(stage_order_ok(LEAD_UTC, MQL_UTC, SAL_UTC), F.struct(*lead)).alias("lead"),
+    ))
+    digest = F.when(F.col("lead").isNotNull(), _digest([F.col(f"lead.{c}") for c in SILVER_COLUMNS[1:] if c in columns]))
+    newest = stored_midway(_counting(arrivals.select("id", "received_at", "day", "age", F.struct(digest.alias("lead")).alias("state"))).drop("age"))
+    changes = stored_midway(_beside(newest, "state", "old").where("not state.lead <=> old.lead").drop("old"))
+    valid = _beside(changes, "received_at", "valid_to", later=True).where("state.lead is not null").select("id", "received_at", "valid_to")
+    versions = arrivals.select("id", "received_at", "lead").join(valid, ["id", "received_at"])
+    return versions.select(F.col("id").alias("lead_id"), *[f"lead.{c}" for c in columns], F.col("received_at").alias("valid_from"), "valid_to")
 
 
 def month_close(versions: DataFrame, wait_days: Sequence[int], zone: str = REPORT_ZONE) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import history
+from leadflow.operators import history, versions as steps
 from leadflow.operators.cleaning import build_silver
 from leadflow.operators.versions import lead_versions, month_close
 from leadflow.schema import SILVER_COLUMNS
@@ -52,6 +52,28 @@ def test_month_close_equals_a_rebuild_at_each_cutoff(spark):
         assert found.get((month, wait), (0, 0, 0)) == tuple(then.agg(F.count("*"), F.count_if("converted_to_mql"), F.count_if("converted_to_sal")).first())
 
 
+def test_whole_rows_are_not_dealt_again_to_find_their_neighbours(spark, monkeypatch):
+    carried, beside = [], steps._beside
+
+    def noted(rows, *args, **kwargs):
+        carried.append(rows.schema["state"].dataType.simpleString())
+        return beside(rows, *args, **kwargs)
+
+    monkeypatch.setattr(steps, "_beside", noted)
+    assert lead_versions(raw_funnel_df(spark, FUNNEL_CSV)).count() > 0
+    assert carried == ["struct<lead:binary>"] * 2
+
+
+def test_versions_of_chosen_columns(spark):
+    # Made up: L30 first changes its campaign alone, then becomes an MQL.
+    head, *_ = FUNNEL_CSV.splitlines()
+    lead = "L30,2024-02-05 12:00:00,,,2024-02-01,{},e1,acme,A,HR,BR,{},0"
+    raw = raw_funnel_df(spark, "\n".join([head, lead.format("a", 0), lead.format("b", 0), lead.format("b", 1)]) + "\n")
+    rows = lead_versions(raw, columns=steps.COUNTED).orderBy("valid_from").collect()
+    assert [(r.valid_from.minute, r.valid_to and r.valid_to.minute, r.converted_to_mql) for r in rows] == [(0, 2, False), (2, None, True)]
+    assert normalized(month_close(lead_versions(raw, columns=steps.COUNTED), (0, 90)).collect()) == normalized(month_close(lead_versions(raw), (0, 90)).collect())
+
+
 def test_no_records(spark):
     empty = raw_funnel_df(spark, FUNNEL_CSV, CONTRACT_BREAKERS_CSV).limit(0)
     assert lead_versions(empty).count() == 0 and month_close(lead_versions(empty), (0,)).count() == 0
