@@ -78,6 +78,11 @@ def restatements(before: DataFrame, after: DataFrame, key: Sequence[str] = GOLD_
     return out.where(differs)
 
 
+def state_records(raw: DataFrame) -> DataFrame:
+    """Typed records with an id as the state keeps them: without the texts of the instants."""
+    return type_lead_records(raw).where(F.col("id").isNotNull()).drop("lead_created_date", "mql_created_date", "sal_created_date")
+
+
 def latest_state(raw: DataFrame, tiebreak: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """Typed records reduced to the newest per id: the state silver is derived from."""
     typed = type_lead_records(raw).where(F.col("id").isNotNull())

@@ -18,7 +18,7 @@ from leadflow.operators import history
 from leadflow.operators.contracts import contract_counts, contract_rules
 from leadflow.operators.metrics import daily_metrics, with_calendar
 from leadflow.operators.quality import typed_uncleaned
-from leadflow.plans.history import SILVER_TABLE, STATE_TABLE, apply_delivery
+from leadflow.plans.history import SILVER_TABLE, STATE_TABLE, add_delivery, apply_delivery
 from leadflow.schema import GOLD_KEY
 from leadflow.sources.store import TableStore
 
@@ -48,14 +48,14 @@ def start_silver_stream(spark: SparkSession, store: TableStore, source_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the silver table current from a stream of raw lead records.
 
-    Each micro-batch is merged into the stored newest-record state, and silver
-    is rewritten from it: late records still replace or remove their lead,
+    Each micro-batch is added to the stored state, and silver shows the newest
+    record of each lead in it: late records still replace or remove their lead,
     repeated records count once, an older record never returns.
     """
     store.ensure()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_delivery(store, batch)
+        add_delivery(store, batch)
 
     stream = lead_stream(spark, source_dir, max_files_per_trigger)
     return _start(stream, handle, checkpoint, f"silver_{store.namespace}", available_now)
