@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -57,7 +58,13 @@ def split_at(feats: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> tuple[Da
 
 def fit(silver: DataFrame, label: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> PipelineModel:
     train, _ = split_at(features(silver, label), cutoff)
-    return pipeline().fit(train)
+    hasher, regression = pipeline().getStages()
+    # The regression reads its input more than once, and hashing takes longer than reading.
+    hashed = hasher.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return PipelineModel([hasher, regression.fit(hashed)])
+    finally:
+        hashed.unpersist()
 
 
 def score_all(models: dict[str, PipelineModel], silver: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

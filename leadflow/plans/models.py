@@ -12,8 +12,8 @@ from leadflow.plans.silver import clean_funnel_silver
 from leadflow.sources.store import session_store
 
 
-def _propensity(spark: SparkSession, tables_dir: str, label: str, output: str, cutoff: dt.datetime) -> DataFrame:
-    leads = clean_funnel_silver(spark, tables_dir)
+def _propensity(spark: SparkSession, tables_dir: str, label: str, output: str, cutoff: dt.datetime, leads: DataFrame | None) -> DataFrame:
+    leads = clean_funnel_silver(spark, tables_dir) if leads is None else leads
     model = propensity.fit(leads, label, cutoff)
     store = session_store(spark)
     folder = store.folder(f"{output}_model")
@@ -28,12 +28,18 @@ def load_model(spark: SparkSession, output: str) -> PipelineModel:
 
 
 def mql_propensity_model(spark: SparkSession, tables_dir: str,
-                         cutoff: dt.datetime = propensity.DEFAULT_CUTOFF) -> DataFrame:
-    """Fit on leads created before the cutoff, store the model, score later leads' MQL chance."""
-    return _propensity(spark, tables_dir, "converted_to_mql", "mql_probability", cutoff)
+                         cutoff: dt.datetime = propensity.DEFAULT_CUTOFF, leads: DataFrame | None = None) -> DataFrame:
+    """Fit on leads created before the cutoff, store the model, score later leads' MQL chance.
+
+    ``leads`` is the silver table, if it is stored already; else it is built first.
+    """
+    return _propensity(spark, tables_dir, "converted_to_mql", "mql_probability", cutoff, leads)
 
 
 def sal_propensity_model(spark: SparkSession, tables_dir: str,
-                         cutoff: dt.datetime = propensity.DEFAULT_CUTOFF) -> DataFrame:
-    """Fit on leads created before the cutoff, store the model, score later leads' SAL chance."""
-    return _propensity(spark, tables_dir, "converted_to_sal", "sal_probability", cutoff)
+                         cutoff: dt.datetime = propensity.DEFAULT_CUTOFF, leads: DataFrame | None = None) -> DataFrame:
+    """Fit on leads created before the cutoff, store the model, score later leads' SAL chance.
+
+    ``leads`` is the silver table, if it is stored already; else it is built first.
+    """
+    return _propensity(spark, tables_dir, "converted_to_sal", "sal_probability", cutoff, leads)

@@ -17,7 +17,7 @@ from leadflow.plans.history import HISTORY_TABLE, SILVER_TABLE, STATE_TABLE
 from leadflow.plans.ingest import QUARANTINE_TABLE
 from leadflow.plans.models import load_model, mql_propensity_model, sal_propensity_model
 from leadflow.plans.reports import PAIR
-from leadflow.plans.silver import silver
+from leadflow.plans.silver import clean_funnel_silver, silver
 from leadflow.schema import GOLD_COLUMNS
 from leadflow.session import configure, stored_midway
 from leadflow.sources.export import export_csv
@@ -57,14 +57,15 @@ def deliverables_from_stored_tables(spark: SparkSession, tables_dir: str) -> Dat
 def score_leads_with_stored_models(spark: SparkSession, tables_dir: str, since: dt.datetime = propensity.DEFAULT_CUTOFF) -> DataFrame:
     """The MQL and SAL chance of each lead created on or after ``since``, by the models stored last.
 
-    A model is trained only if none is stored yet.
+    A model is trained only if none is stored yet.  Then the leads are built and stored once, for training and scoring.
     """
-    leads = silver(spark, tables_dir)
     store = session_store(spark)
-    for output, train in (("mql_probability", mql_propensity_model), ("sal_probability", sal_propensity_model)):
-        if not store.exists(f"{output}_model"):
-            train(spark, tables_dir)
-    return propensity.score_all({output: load_model(spark, output) for output in ("mql_probability", "sal_probability")}, leads, since)
+    jobs = {"mql_probability": mql_propensity_model, "sal_probability": sal_propensity_model}
+    missing = [train for output, train in jobs.items() if not store.exists(f"{output}_model")]
+    leads = clean_funnel_silver(spark, tables_dir) if missing else silver(spark, tables_dir)
+    for train in missing:
+        train(spark, tables_dir, leads=leads)
+    return propensity.score_all({output: load_model(spark, output) for output in jobs}, leads, since)
 
 
 def erase_leads(store: TableStore, requests: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leadflow.operators.cleaning import build_silver
 from leadflow.operators.propensity import fit, score, score_all
 from leadflow.plans import stored
 from leadflow.plans.gold import refresh
@@ -30,7 +31,10 @@ def test_deliverables_follow_the_stored_rows(spark):
 
 def test_stored_models_score_as_when_trained(spark, monkeypatch):
     folder = data_dir("sf0.001")
+    built = []
+    monkeypatch.setattr("leadflow.plans.silver.build_silver", lambda raw: built.append(raw) or build_silver(raw))
     first = stored.score_leads_with_stored_models(spark, folder).collect()
+    assert len(built) == 1
     monkeypatch.setattr("leadflow.operators.propensity.fit", lambda *a: pytest.fail("trained again"))
     assert normalized(stored.score_leads_with_stored_models(spark, folder).collect()) == normalized(first)
     assert all(0 <= r.mql_probability <= 1 and 0 <= r.sal_probability <= 1 for r in first)
