@@ -23,6 +23,7 @@ from leadflow.operators.contracts import domain_rule, not_before_rule, null_id_r
 from leadflow.operators.contracts import violation_rows as rows_breaking
 from leadflow.operators.skew import replicate
 from leadflow.schema import GOAL_FIELDS, GOLD_KEY, ICP_GRADES, LEAD_FIELDS, MONTH_GROUP
+from leadflow.session import stored_midway
 
 # Rule names used when listing violating rows.
 ROW_RULES = ("null_id", "mql_before_lead", "icp_domain")
@@ -63,17 +64,41 @@ def rejected_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) ->
     'missing_id', 'superseded' (a newer record of the id exists; of identical
     copies of the kept record one is kept and the others are superseded) or
     'stage_before_lead' (the id's newest record breaks the stage order, so the
-    lead is dropped).  Copies are first collapsed to one row with a count
-    (combined map-side), the per-id choice is an aggregate, and rows are
-    expanded back at the end, so neither a hot id nor a large group of copies
-    is gathered into one task.
+    lead is dropped).  The newest arrival of each id is found from the id and
+    the times alone, so whole records are shuffled once, to meet it.  Only
+    where several records share that arrival are they compared as a whole.
     """
     tokens = list(tokens)
     cols = list(raw.columns)
     key_ok = nullify_missing("id", tokens).isNotNull()
-    missing = raw.where(~key_ok).withColumn("reason", F.lit("missing_id"))
-
-    keyed = raw.where(key_ok)
+    missing = raw.where(~key_ok).select(*cols, F.lit("missing_id").alias("reason"))
+
+    typed = with_instants(raw.where(key_ok), tokens)
+    arrival = [c for c in ("received_at", "source_file") if c in cols][:1]
+    arrivals = typed.groupBy("id", *arrival).agg(F.max(LEAD_UTC).alias(LEAD_UTC), F.count(F.lit(1)).alias("_records"))
+    newest = arrivals.groupBy("id").agg(F.max(F.struct(LEAD_UTC, *arrival, "_records")).alias("_newest"))
+    # Each stage has a column of its own, so that its text is read in every record and fails the job if it can't be.
+    short = typed.select(*cols, stage_order_ok(LEAD_UTC, MQL_UTC).alias("_mql_ok"), stage_order_ok(LEAD_UTC, SAL_UTC).alias("_sal_ok"))
+    older = F.lit(False)
+    for c in arrival:
+        older = older | ~F.col(c).eqNullSafe(F.col(f"_newest.{c}"))
+    reason = (F.when(older, F.lit("superseded"))
+              .when(F.col("_newest._records") > 1, F.lit("together"))
+              .when(~(F.col("_mql_ok") & F.col("_sal_ok")), F.lit("stage_before_lead")))
+    judged = short.join(newest, "id").select(*cols, reason.alias("reason"))
+    judged = stored_midway(judged.where(F.col("reason").isNotNull()))
+    together = _all_but_newest(judged.where(F.col("reason") == "together").select(*cols), tokens)
+    return missing.unionByName(judged.where(F.col("reason") != "together")).unionByName(together)
+
+
+def _all_but_newest(keyed: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """The records without one copy of each id's newest, unless that breaks the stage order; with the reason.
+
+    Copies are first collapsed to one row with a count (combined map-side), the
+    per-id choice is an aggregate, and rows are expanded back at the end, so
+    neither a hot id nor a large group of copies is gathered into one task.
+    """
+    cols = list(keyed.columns)
     copies = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     order = [LEAD_UTC] + [c for c in ("received_at", "source_file") if c in cols]
     best = keep_latest(with_instants(keyed, tokens), "id", order)
@@ -84,13 +109,10 @@ def rejected_records(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) ->
     )
     joined = copies.join(decision, copies["id"] == decision["_id"], "inner")
     is_kept = F.struct(*[F.col(c) for c in cols if c != "id"]).eqNullSafe(F.col("_kept"))
-    superseded = joined.select(
-        *cols, F.when(is_kept, F.col("_n") - 1).otherwise(F.col("_n")).alias("_count"),
-        F.lit("superseded").alias("reason"))
-    dropped = joined.where(is_kept & ~F.col("_valid")).select(
-        *cols, F.lit(1).cast("long").alias("_count"), F.lit("stage_before_lead").alias("reason"))
-    expanded = replicate(superseded.unionByName(dropped), "_count")
-    return missing.select(*cols, "reason").unionByName(expanded.select(*cols, "reason"))
+    counts = F.array(
+        F.struct((F.col("_n") - is_kept.cast("long")).alias("_count"), F.lit("superseded").alias("reason")),
+        F.struct((is_kept & ~F.col("_valid")).cast("long").alias("_count"), F.lit("stage_before_lead").alias("reason")))
+    return replicate(joined.select(*cols, F.inline(counts)), "_count").select(*cols, "reason")
 
 
 def repeated_ids(keyed_raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
