lead_history: leave leads that arrived once out of the comparisons

Symptom: Finding the versions of leads shuffled far more data than the lead records hold.
Evidence: Over 1.6 million records the query wrote and read 853 MB of shuffle data. Three steps compare each record with its neighbours, and the versions are then joined to the whole rows; leads with a single arrival went through all of it, though they have nothing to compare.
Fix: The ids that arrived once are found from ids and times. Their row is their only version, and only the other leads go through the steps and the last join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1581 -> 1502 s, shuffle 8.71 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.22 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7430 -> 6036 s, shuffle 52.84 -> 29.51 GB, spill 11.45 -> 11.45 GB, read 6.31 -> 7.38 GB, longest task 88 -> 78 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1544 -> 1234 s, shuffle 8.65 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.22 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -7,7 +7,8 @@ record breaks the stage order.  A version lasts until the row changes.
 Everything that a record needs from its neighbours is found in two steps: among the arrivals of
 the same lead and day, and among the lead's days.  So a lead with a large share of all records
 is worked on by as many tasks as it has days.  These steps compare digests of the rows; the rows
-themselves are joined to the versions found.
+themselves are joined to the versions found.  A lead that arrived only once has no neighbours to
+look at, and its row is its only version.
 """
 
 from __future__ import annotations
@@ -60,19 +61,25 @@ def lead_versions(raw: DataFrame, zone: str = REPORT_ZONE, columns: Sequence[str
     typed = type_lead_records(raw).where("id is not null and received_at is not null")
     ties = [LEAD_UTC, *[c for c in TIE_BREAKERS if c in typed.columns and c != "received_at"]]
     lead = [value for name, value in zip(SILVER_COLUMNS[1:], silver_values(zone)) if name in columns]
-    arrivals = stored_midway(keep_latest(typed, ("id", "received_at"), ties).select(
+    once = typed.groupBy("id").agg(F.min("received_at").alias("received_at"), F.max("received_at").alias("_last")).where("received_at = _last")
+    latest = keep_latest(typed, ("id", "received_at"), ties).join(once, ["id", "received_at"], "left")
+    arrivals = stored_midway(latest.select(
         "id",
         "received_at",
         F.to_date(utc_wall_clock("received_at")).alias("day"),
         F.struct(F.col(LEAD_UTC).isNotNull().alias("known"), F.col(LEAD_UTC).alias("at")).alias("age"),
         F.when(stage_order_ok(LEAD_UTC, MQL_UTC, SAL_UTC), F.struct(*lead)).alias("lead"),
+        F.col("_last").isNotNull().alias("once"),
     ))
+    several = arrivals.where("not once")
     digest = F.when(F.col("lead").isNotNull(), _digest([F.col(f"lead.{c}") for c in SILVER_COLUMNS[1:] if c in columns]))
-    newest = stored_midway(_counting(arrivals.select("id", "received_at", "day", "age", F.struct(digest.alias("lead")).alias("state"))).drop("age"))
+    newest = stored_midway(_counting(several.select("id", "received_at", "day", "age", F.struct(digest.alias("lead")).alias("state"))).drop("age"))
     changes = stored_midway(_beside(newest, "state", "old").where("not state.lead <=> old.lead").drop("old"))
     valid = _beside(changes, "received_at", "valid_to", later=True).where("state.lead is not null").select("id", "received_at", "valid_to")
-    versions = arrivals.select("id", "received_at", "lead").join(valid, ["id", "received_at"])
-    return versions.select(F.col("id").alias("lead_id"), *[f"lead.{c}" for c in columns], F.col("received_at").alias("valid_from"), "valid_to")
+    versions = several.select("id", "received_at", "lead").join(valid, ["id", "received_at"])
+    only = arrivals.where("once and lead is not null").select("id", "received_at", "lead", F.lit(None).cast("timestamp").alias("valid_to"))
+    return versions.unionByName(only).select(
+        F.col("id").alias("lead_id"), *[f"lead.{c}" for c in columns], F.col("received_at").alias("valid_from"), "valid_to")
 
 
 def month_close(versions: DataFrame, wait_days: Sequence[int], zone: str = REPORT_ZONE) -> DataFrame:

@@ -64,6 +64,20 @@ def test_whole_rows_are_not_dealt_again_to_find_their_neighbours(spark, monkeypa
     assert carried == ["struct<lead:binary>"] * 2
 
 
+def test_leads_that_arrived_once_are_not_compared(spark, monkeypatch):
+    # Made up: L30 arrives once, L31 too but with a broken stage order, L32 once in two copies, and L33 twice.
+    head, *_ = FUNNEL_CSV.splitlines()
+    line = "{},2024-02-05 12:00:00,{},,2024-02-01,{},e1,acme,A,HR,BR,0,0"
+    raw = raw_funnel_df(spark, "\n".join([head, line.format("L30", "", "a"), line.format("L31", "2024-01-01 12:00:00", "a"), line.format("L32", "", "a"),
+                                          line.format("L33", "", "a"), line.format("L33", "", "b")]) + "\n")
+    raw = raw.unionByName(raw.where("id = 'L32'"))
+    compared, counting = [], steps._counting
+    monkeypatch.setattr(steps, "_counting", lambda rows: compared.append(rows.count()) or counting(rows))
+    rows = lead_versions(raw).orderBy("lead_id", "valid_from").collect()
+    assert [(r.lead_id, r.valid_from.minute, r.valid_to and r.valid_to.minute) for r in rows] == [("L30", 0, None), ("L32", 2, None), ("L33", 3, 4), ("L33", 4, None)]
+    assert compared == [2]
+
+
 def test_versions_of_chosen_columns(spark):
     # Made up: L30 first changes its campaign alone, then becomes an MQL.
     head, *_ = FUNNEL_CSV.splitlines()
